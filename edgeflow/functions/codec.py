@@ -31,7 +31,7 @@ def decode_text(value: Column | str) -> Column:
 
 def _ends_as_object(text: Column) -> Column:
     # The JSON reader stops after the first value; refuse anything after it.
-    return F.rtrim(text, _JSON_WHITESPACE).endswith("}")
+    return F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}")
 
 
 def parse_edge(text: Column | str) -> Column:
@@ -66,7 +66,7 @@ def is_json_object(text: Column | str) -> Column:
         & (F.length(text) > 0)
         & probe.isNotNull()
         & probe["_corrupt"].isNull()
-        & F.ltrim(text, _JSON_WHITESPACE).startswith("{")
+        & F.ltrim(text, F.lit(_JSON_WHITESPACE)).startswith("{")
         & _ends_as_object(text),
         F.lit(False),
     )
