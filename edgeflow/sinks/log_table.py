@@ -53,12 +53,15 @@ def write_log_batches(deltas: DataFrame, name: str, location: str | None = None)
 
     Columns are matched by name: the frame is re-selected in the table's
     column order before the positional insert. Rows are clustered by partition
-    first so each partition is written as one file per task.
+    first, so each batch is written as one file.
     """
     spark = deltas.sparkSession
     create_log_table(spark, name, location)
     ordered = spark.table(name).columns
-    rows = deltas.select(*[F.col(c) for c in ordered])
+    # An explicit partition count keeps the write spread over all cores even
+    # when the rows are few and the batches many (one file per batch).
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = deltas.select(*[F.col(c) for c in ordered]).repartition(n, *[F.col(c) for c in LOG_PARTITION_COLUMNS])
     view = f"_edgeflow_batches_{uuid.uuid4().hex}"
     rows.createOrReplaceTempView(view)
     try:

@@ -2,23 +2,28 @@
 
 Each message belongs to the 10-second window of its arrival time
 (``batch_id = floor(epoch seconds of broker_ts / 10)``); the log holds, per
-window, the number of counted messages of each ordered user pair.
+window, the number of counted messages of each ordered user pair, in a
+partition of its own.
 
 A micro-batch need not line up with windows: a window can arrive over several
 micro-batches (a trigger boundary, interleaved topic partitions, a backfill).
 Every micro-batch (epoch) therefore:
 
-1. writes its own per-window pair counts to a *partials* table partitioned by
-   ``(stream_id, batch_id, epoch)``, replacing that epoch's earlier attempt;
-2. recomputes each window it touched as the sum of all epochs' partials of that
-   window, and replaces the window's log partition with the result;
-3. records messages received and log rows written per window and epoch.
-
-All three steps replace partitions keyed by the epoch or the window, so a
-micro-batch run again after a failure (Spark re-runs the last uncommitted
-epoch from its checkpoint) writes the same files: the log ends up exactly as
-one uninterrupted run, whatever the stop point, and arrival order never
-changes a count. Empty micro-batches write nothing.
+1. writes its per-window pair counts (*partials*) to a folder of its own,
+   ``partials/stream_id=/epoch=``, replacing an earlier attempt of the epoch;
+2. writes a *ledger* entry per window it touched (messages received and
+   counted), also replacing an earlier attempt;
+3. replaces the log partition of every window it touched. A window no other
+   epoch touched is written from this epoch's counts; a window that spans
+   epochs (found in the ledger) is re-summed from the partials of exactly the
+   epochs that touched it.
+
+Every step replaces data keyed by the epoch or the window, so a micro-batch
+run again after a failure (Spark re-runs the last uncommitted epoch from its
+checkpoint) writes the same content whatever state the interrupted attempt
+left: the log equals one uninterrupted run, and arrival order never changes a
+count. Empty micro-batches write nothing. Per epoch the extra files are one
+partials folder and one small ledger file; only the log is laid out per window.
 """
 
 from __future__ import annotations
@@ -33,15 +38,13 @@ from pyspark.sql.streaming import StreamingQuery
 from edgeflow.operators.deltas import connection_deltas
 from edgeflow.operators.messages import edge_endpoints, parse_edges, valid_edge, with_arrival_window
 from edgeflow.schemas import LOG_COLUMNS
+from edgeflow.session import shuffle_partitions
 from edgeflow.sinks.log_table import drop_log_batches, write_log_batches
 
 log = logging.getLogger(__name__)
 
-PARTIALS_SCHEMA = "source_user bigint, friend bigint, n bigint, stream_id string, batch_id bigint, epoch bigint"
-ARRIVALS_SCHEMA = "batch_id bigint, received bigint, valid bigint, stream_id string, epoch bigint"
-# Beyond this many touched windows, partials are read by scanning the stream's
-# folder with a filter instead of listing one folder per window.
-_PATH_LIST_LIMIT = 2_000
+PARTIALS_SCHEMA = "batch_id bigint, source_user bigint, friend bigint, n bigint, stream_id string, epoch bigint"
+LEDGER_SCHEMA = "batch_id bigint, received bigint, counted bigint, stream_id string, epoch bigint"
 
 
 @dataclass
@@ -49,7 +52,7 @@ class LogStore:
     """Where one ingest job keeps its tables.
 
     ``table`` is the catalog name of the log (created at ``root/log`` on first
-    write); partials and arrival counts live beside it under ``root``.
+    write); partials and the ledger live beside it under ``root``.
     """
 
     root: str
@@ -64,8 +67,8 @@ class LogStore:
         return f"{self.root}/partials"
 
     @property
-    def arrivals(self) -> str:
-        return f"{self.root}/arrivals"
+    def ledger(self) -> str:
+        return f"{self.root}/ledger"
 
 
 def _replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
@@ -77,15 +80,10 @@ def _replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
     )
 
 
-def _read_partials(spark: SparkSession, store: LogStore, stream_id: str, windows: list[int]) -> DataFrame:
-    base = spark.read.schema(PARTIALS_SCHEMA).option("basePath", store.partials)
-    if len(windows) <= _PATH_LIST_LIMIT:
-        paths = [f"{store.partials}/stream_id={stream_id}/batch_id={w}" for w in windows]
-        return base.parquet(*paths)
-    return (
-        base.parquet(store.partials)
-        .where(F.col("stream_id") == F.lit(stream_id))
-        .join(spark.createDataFrame([(w,) for w in windows], "batch_id bigint"), "batch_id", "left_semi")
+def read_ledger(spark: SparkSession, store: LogStore, stream_id: str) -> DataFrame:
+    """Per (window, epoch) of the stream: messages received and counted."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{store.ledger}/stream_id={stream_id}").withColumn(
+        "stream_id", F.lit(stream_id)
     )
 
 
@@ -103,42 +101,66 @@ class ConnectionIngest:
     def process(self, messages: DataFrame, epoch_id: int) -> None:
         if messages.isEmpty():
             return
-        spark = messages.sparkSession
         parsed = parse_edges(with_arrival_window(messages), keep=["batch_id"]).persist()
         try:
-            self._write_epoch(spark, parsed, epoch_id)
+            self._write_epoch(messages.sparkSession, parsed, epoch_id)
         finally:
             parsed.unpersist()
 
     def _write_epoch(self, spark: SparkSession, parsed: DataFrame, epoch_id: int) -> None:
         sid, epoch = F.lit(self.stream_id), F.lit(epoch_id).cast("bigint")
-        counts = valid_edge() if self.on_invalid == "drop" else F.lit(True)
-        arrivals = parsed.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("received"), F.count(F.when(counts, F.lit(1))).alias("valid")
-        )
-        arrivals = arrivals.select("batch_id", "received", "valid", sid.alias("stream_id"), epoch.alias("epoch"))
-        _replace_partitions(arrivals.coalesce(1), self.store.arrivals, ["stream_id", "epoch"])
+        n = shuffle_partitions(spark)
 
         counted = edge_endpoints(parsed, self.on_invalid, keep=["batch_id"])
         partial = connection_deltas(counted).select(
-            "source_user", "friend", F.col("connection_strength").alias("n"),
-            sid.alias("stream_id"), "batch_id", epoch.alias("epoch"),
+            "batch_id", "source_user", "friend", F.col("connection_strength").alias("n"),
+            sid.alias("stream_id"), epoch.alias("epoch"),
+        )
+        # One folder per epoch, rows clustered by window so a window's rows
+        # sit together and later reads skip the rest by row-group statistics.
+        _replace_partitions(
+            partial.repartitionByRange(n, "batch_id").sortWithinPartitions("batch_id"),
+            self.store.partials, ["stream_id", "epoch"],
         )
-        _replace_partitions(partial.hint("rebalance", "batch_id"), self.store.partials, ["stream_id", "batch_id", "epoch"])
 
-        touched = [r.batch_id for r in spark.read.schema(ARRIVALS_SCHEMA).parquet(
-            f"{self.store.arrivals}/stream_id={self.stream_id}/epoch={epoch_id}"
-        ).where("valid > 0").select("batch_id").collect()]
-        if not touched:
-            return
-        totals = (
-            _read_partials(spark, self.store, self.stream_id, touched)
-            .groupBy("batch_id", "source_user", "friend")
-            .agg(F.sum("n").cast("bigint").alias("connection_strength"))
-            .withColumn("stream_id", sid)
+        counts = valid_edge() if self.on_invalid == "drop" else F.lit(True)
+        ledger = parsed.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("received"), F.count(F.when(counts, F.lit(1))).alias("counted")
+        ).select("batch_id", "received", "counted", sid.alias("stream_id"), epoch.alias("epoch"))
+        _replace_partitions(ledger.coalesce(1), self.store.ledger, ["stream_id", "epoch"])
+
+        entries = read_ledger(spark, self.store, self.stream_id).where("counted > 0")
+        mine = entries.where(F.col("epoch") == epoch).select("batch_id")
+        spans = (
+            entries.where(F.col("epoch") != epoch)
+            .join(mine, "batch_id", "left_semi")
+            .select("batch_id", "epoch")
+            .collect()
+        )
+        spanning = sorted({r.batch_id for r in spans})
+        others = sorted({r.epoch for r in spans})
+
+        own = spark.read.schema(PARTIALS_SCHEMA).parquet(
+            f"{self.store.partials}/stream_id={self.stream_id}/epoch={epoch_id}"
+        )
+        if spanning:
+            paths = [f"{self.store.partials}/stream_id={self.stream_id}/epoch={e}" for e in [*others, epoch_id]]
+            windows = spark.createDataFrame([(w,) for w in spanning], "batch_id bigint")
+            summed = (
+                spark.read.schema(PARTIALS_SCHEMA).parquet(*paths)
+                .join(windows, "batch_id", "left_semi")
+                .groupBy("batch_id", "source_user", "friend")
+                .agg(F.sum("n").alias("n"))
+            )
+            rows = own.join(windows, "batch_id", "left_anti").select("batch_id", "source_user", "friend", "n")
+            rows = rows.unionByName(summed)
+        else:
+            rows = own.select("batch_id", "source_user", "friend", "n")
+        totals = rows.select(
+            "source_user", "friend", F.col("n").cast("bigint").alias("connection_strength"), sid.alias("stream_id"), "batch_id"
         )
-        write_log_batches(totals.select(*LOG_COLUMNS).hint("rebalance", "batch_id"), self.store.table, self.store.log_location)
-        log.info("stream %s epoch %s: %d windows written", self.stream_id, epoch_id, len(touched))
+        write_log_batches(totals, self.store.table, self.store.log_location)
+        log.info("stream %s epoch %s: %d windows span epochs", self.stream_id, epoch_id, len(spanning))
 
 
 def run_connection_stream(
@@ -180,10 +202,8 @@ def read_log(spark: SparkSession, store: LogStore, stream_id: str | None = None)
 
 def stream_batch_summary(spark: SparkSession, store: LogStore, stream_id: str) -> DataFrame:
     """Per window with messages: messages received and log rows written."""
-    arrivals = (
-        spark.read.schema(ARRIVALS_SCHEMA).parquet(store.arrivals)
-        .where(F.col("stream_id") == F.lit(stream_id))
-        .groupBy("batch_id").agg(F.sum("received").cast("bigint").alias("received_records"))
+    arrivals = read_ledger(spark, store, stream_id).groupBy("batch_id").agg(
+        F.sum("received").cast("bigint").alias("received_records")
     )
     written = read_log(spark, store, stream_id).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("connections_processed")
@@ -210,7 +230,7 @@ def replay_windows(
     try:
         fresh = {r.batch_id for r in deltas.select("batch_id").distinct().collect()}
         if fresh:
-            write_log_batches(deltas.hint("rebalance", "batch_id"), store.table, store.log_location)
+            write_log_batches(deltas, store.table, store.log_location)
         spark.catalog.refreshTable(store.table)
         stale = [
             (stream_id, r.batch_id)
