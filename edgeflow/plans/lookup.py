@@ -15,6 +15,7 @@ from edgeflow.operators import requests as R
 from edgeflow.operators.log import merge_history
 from edgeflow.plans.common import DEFAULT_USER, connection_log, history, lookup_requests, profiles
 from edgeflow.schemas import LOG_COLUMNS
+from edgeflow.session import new_work_dir
 from edgeflow.sources.tables import list_tables, read_connections, register_external_table, table_path
 
 # Distinct answer pairs of every user, both directions of each log row.
@@ -194,12 +195,15 @@ def explore_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_lookup_requests(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Validated request ids; with ``quarantine``, invalid requests are appended there."""
+    """Validated request ids; invalid requests are appended, as recorded, to a quarantine table.
+
+    ``quarantine`` defaults to a fresh folder below the checkpoint root.
+    """
     requests = lookup_requests(spark, data_dir)
     parsed = R.parse_lookup_requests(requests)
-    if quarantine is not None:
-        bad = requests.join(parsed.where(~F.col("valid")).select("request_id"), "request_id", "left_semi")
-        bad.write.mode("append").parquet(quarantine)
+    target = quarantine or f"{new_work_dir(spark, 'quarantine')}/lookup_requests"
+    bad = requests.join(parsed.where(~F.col("valid")).select("request_id"), "request_id", "left_semi")
+    bad.write.mode("append").parquet(target)
     return parsed
 
 

@@ -164,3 +164,13 @@ def compact_log(spark: SparkSession, name: str, rows_per_file: int = 2_000_000)
         spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{folder}'")
     spark.catalog.refreshTable(name)
     return len(rewritten)
+
+
+def merge_history_into_log(history: DataFrame, name: str) -> None:
+    """Write the historical edges into the log as its own batch (history, 0).
+
+    A rerun replaces that partition only, so merging twice gives the same table.
+    """
+    from edgeflow.operators.log import history_batch
+
+    write_log_batches(history_batch(history), name)

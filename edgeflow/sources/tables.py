@@ -55,8 +55,24 @@ def read_jdbc_table(
     return reader.load()
 
 
+def _location_of(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if r.col_name == "Location":
+            return r.data_type
+    return None
+
+
 def register_external_table(spark: SparkSession, name: str, location: str, source: str = "parquet") -> DataFrame:
-    """Register files as an external catalog table (schema from the files)."""
+    """Register files as an external catalog table (schema from the files).
+
+    An existing entry of that name pointing elsewhere is re-pointed; dropping an
+    external entry removes metadata only, never the files.
+    """
+    current = _location_of(spark, name)
+    if current is not None and current.removeprefix("file:").rstrip("/") != location.removeprefix("file:").rstrip("/"):
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {source} LOCATION '{location}'")
     return spark.table(name)
 
