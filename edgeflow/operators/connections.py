@@ -17,7 +17,13 @@ from edgeflow.operators.ranking import rank_within
 from edgeflow.schemas import CONNECTION_LIST
 
 PAIR = ["connected_to", "connection_strength"]
-RANK_ORDER = [F.col("connection_strength").desc(), F.col("connected_to").asc()]
+
+
+def rank_order() -> list[Column]:
+    """Lookup order: strength descending, then ``connected_to`` ascending."""
+    return [F.col("connection_strength").desc(), F.col("connected_to").asc()]
+
+
 DRAW_LIMIT = 30
 
 
@@ -51,7 +57,7 @@ def order_connections(connections: DataFrame, keys: list[str] | None = None) ->
     """
     if keys is None:
         keys = ["user_id"] if "user_id" in connections.columns else []
-    return rank_within(connections, keys, RANK_ORDER)
+    return rank_within(connections, keys, rank_order())
 
 
 def both_directions(log: DataFrame) -> DataFrame:
