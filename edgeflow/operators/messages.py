@@ -33,8 +33,15 @@ def parse_edges(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     Bad payloads are kept as rows of nulls, never dropped.
     """
     keep = ["partition_id", "msg_offset"] if keep is None else keep
-    event = parse_edge(decode_text("value"))
-    return messages.select(*keep, event.alias("_e")).select(*keep, "_e.*")
+    decoded = messages.select(*keep, decode_text("value").alias("_text"))
+    return _once(decoded, keep, parse_edge("_text").alias("_e")).select(*keep, "_e.*")
+
+
+def _once(df: DataFrame, keep: list[str], *fields: Column) -> DataFrame:
+    # Emit the fields through a one-row generator. Filters on them cannot be
+    # pushed below a generator, so each payload is parsed once, not once per
+    # later predicate on a parsed field.
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def valid_edge() -> Column:
@@ -76,9 +83,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is null for a valid message, else ``unparseable``,
     ``bad_user_id_1`` or ``bad_user_id_2``, in that order of precedence.
     """
-    text = decode_text("value")
-    out = messages.select("*", text.alias("raw_value")).select(
-        "*", parse_edge("raw_value").alias("_e"), is_json_object("raw_value").alias("_object")
+    keep = list(messages.columns)
+    decoded = messages.select(*keep, decode_text("value").alias("raw_value"))
+    out = _once(
+        decoded, [*keep, "raw_value"], parse_edge("raw_value").alias("_e"), is_json_object("raw_value").alias("_object")
     )
     reason = (
         F.when(~F.col("_object"), F.lit("unparseable"))

@@ -43,6 +43,10 @@ def rank_within(
     n = partitions or shuffle_partitions(df.sparkSession)
     sort = [F.col(k).asc() for k in keys] + list(order)
     sliced = df.repartitionByRange(n, *sort).withColumn(_SLICE, F.spark_partition_id())
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true") != "true":
+        # Both branches below must see the same slices; without exchange reuse
+        # the range bounds could be sampled twice, so keep one copy instead.
+        sliced = sliced.persist()
 
     within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     numbered = sliced.withColumn(_LOCAL, F.row_number().over(within))
