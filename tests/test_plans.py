@@ -81,3 +81,11 @@ def test_plans_hold_no_python_rows_or_rdd_scans(spark, data_root, module, name):
     plan = getattr(module, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "ExistingRDD"):
         assert marker not in plan
+
+
+def test_split_external_read_equals_whole_read(spark, data_root):
+    folder = f"{data_root}/odd"
+    whole = log.read_external_table(spark, folder).collect()
+    split = log.read_external_table(spark, folder, split_column="user_id_1", num_partitions=4).collect()
+    assert any(r.user_id_1 is None for r in whole)
+    assert collections.Counter(map(tuple, split)) == collections.Counter(map(tuple, whole))
