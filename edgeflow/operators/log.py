@@ -91,3 +91,20 @@ def history_batch(history: DataFrame, stream_id: str = HISTORY_STREAM, batch_id:
 def merge_history(log: DataFrame, history: DataFrame) -> DataFrame:
     """The log plus the history batch, as rows of the log's five columns."""
     return log.select(*LOG_COLUMNS).unionByName(history_batch(history))
+
+
+def mutual_connections(log: DataFrame) -> DataFrame:
+    """Unordered pairs present in both directions, with the total strength each way.
+
+    Exact repeats count once; self-loops are not mutual connections. One hash
+    aggregate keyed on the unordered pair does it, so no self-join of the log
+    is needed and a hub's pairs spread over many tasks.
+    """
+    rows = distinct_rows(log).where(F.col("source_user") != F.col("friend"))
+    a, b, s = F.col("source_user"), F.col("friend"), F.col("connection_strength")
+    forward = a < b
+    per_pair = rows.groupBy(F.least(a, b).alias("user_a"), F.greatest(a, b).alias("user_b")).agg(
+        F.sum(F.when(forward, s)).cast("bigint").alias("strength_a_to_b"),
+        F.sum(F.when(~forward, s)).cast("bigint").alias("strength_b_to_a"),
+    )
+    return per_pair.where(F.col("strength_a_to_b").isNotNull() & F.col("strength_b_to_a").isNotNull())

@@ -31,6 +31,14 @@ SELECT least(source_user, friend) AS user_a, greatest(source_user, friend) AS us
        CAST(sum(connection_strength) AS BIGINT) AS total_strength
 FROM (SELECT DISTINCT * FROM connection_log) GROUP BY 1, 2
 """
+MUTUAL_CONNECTIONS_SQL = """
+SELECT least(source_user, friend) AS user_a, greatest(source_user, friend) AS user_b,
+       CAST(sum(connection_strength) FILTER (WHERE source_user < friend) AS BIGINT) AS strength_a_to_b,
+       CAST(sum(connection_strength) FILTER (WHERE source_user > friend) AS BIGINT) AS strength_b_to_a
+FROM (SELECT DISTINCT * FROM connection_log) WHERE source_user <> friend
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE source_user < friend) > 0 AND count(*) FILTER (WHERE source_user > friend) > 0
+"""
 WRITE_CONNECTION_BATCHES_SQL = """
 SELECT DISTINCT source_user, friend, connection_strength, stream_id, batch_id FROM connection_log
 """
@@ -58,6 +66,11 @@ def connection_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.connection_totals(connection_log(spark, data_dir))
 
 
+def mutual_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs connected in both directions, with the strength each way."""
+    return L.mutual_connections(connection_log(spark, data_dir))
+
+
 def write_connection_batches(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load the log's batches into a partitioned log table, then replay repeated ones.
 

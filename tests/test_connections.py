@@ -112,3 +112,9 @@ def test_explorer_view(spark, small_log):
     view = {r.user_id: r for r in C.explore_users(C.connections_for(small_log), users).collect()}
     assert view[1].graph_nodes == [1, 2, 3] and view[1].grid_rows == 1 and view[1].drawable
     assert view[7].total_connections == 0 and view[7].graph_nodes == [7] and view[7].grid_rows == 0
+
+
+def test_mutual_connections(spark, small_log):
+    from edgeflow.operators.log import mutual_connections
+
+    assert rows(mutual_connections(small_log)) == [(1, 2, 3, 1), (1, 3, 1, 3)]

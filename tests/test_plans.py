@@ -26,7 +26,7 @@ JOBS = [
     (graph, "induced_subgraph_keep_all"), (graph, "filter_nodes"), (graph, "filter_nodes_falsy"),
     (graph, "filter_edge_nodes"), (graph, "filter_edge_nodes_falsy"), (graph, "filtered_subgraph"),
     (log, "log_partition_stats"), (log, "connection_totals"), (log, "write_connection_batches"),
-    (log, "read_external_table"), (log, "load_external_snapshots"),
+    (log, "read_external_table"), (log, "load_external_snapshots"), (log, "mutual_connections"),
 ]
 
 
