@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,9 +84,17 @@ def drop_log_batches(spark: SparkSession, name: str, batches: list[tuple[str, in
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
-def log_batches(spark: SparkSession, name: str) -> DataFrame:
-    """``stream_id, batch_id`` of the table's partitions."""
-    return spark.table(name).select(*LOG_PARTITION_COLUMNS).distinct()
+def log_batches(spark: SparkSession, name: str, stream_id: str | None = None) -> list[tuple[str, int]]:
+    """``(stream_id, batch_id)`` of the table's partitions, from catalog metadata only.
+
+    No data file is opened; the list has one entry per partition.
+    """
+    spec = f" PARTITION (stream_id={_sql_literal(stream_id)})" if stream_id is not None else ""
+    out = []
+    for r in spark.sql(f"SHOW PARTITIONS {name}{spec}").collect():
+        values = dict(part.split("=", 1) for part in r.partition.split("/"))
+        out.append((_path_unescape(values["stream_id"]), int(values["batch_id"])))
+    return out
 
 
 def repair_log(spark: SparkSession, name: str) -> int:
@@ -117,6 +126,10 @@ def _path_value(value: str) -> str:
     return "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPED else ch for ch in value)
 
 
+def _path_unescape(value: str) -> str:
+    return unquote(value)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     for r in rows:

@@ -39,7 +39,7 @@ from edgeflow.operators.deltas import connection_deltas
 from edgeflow.operators.messages import edge_endpoints, parse_edges, valid_edge, with_arrival_window
 from edgeflow.schemas import LOG_COLUMNS
 from edgeflow.session import shuffle_partitions
-from edgeflow.sinks.log_table import drop_log_batches, write_log_batches
+from edgeflow.sinks.log_table import drop_log_batches, log_batches, write_log_batches
 
 log = logging.getLogger(__name__)
 
@@ -231,13 +231,8 @@ def replay_windows(
         fresh = {r.batch_id for r in deltas.select("batch_id").distinct().collect()}
         if fresh:
             write_log_batches(deltas, store.table, store.log_location)
-        spark.catalog.refreshTable(store.table)
         stale = [
-            (stream_id, r.batch_id)
-            for r in spark.table(store.table)
-            .where((F.col("stream_id") == F.lit(stream_id)) & (F.col("batch_id") >= F.lit(from_batch)))
-            .select("batch_id").distinct().collect()
-            if r.batch_id not in fresh
+            (s, b) for s, b in log_batches(spark, store.table, stream_id) if b >= from_batch and b not in fresh
         ]
         if stale:
             drop_log_batches(spark, store.table, stale)

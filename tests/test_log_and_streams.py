@@ -108,6 +108,8 @@ def test_window_replay_replaces_only_its_partitions(spark, topic, tmp_path):
     messages = spark.read.schema(MESSAGE).parquet(topic)
     I.ConnectionIngest(store, "s1")(messages, 0)
     write_log_batches(spark.createDataFrame([(7, 8, 1, "other", 171192961)], LOG_DDL), store.table)
+    # A window with no messages left in the source must come out empty.
+    write_log_batches(spark.createDataFrame([(9, 9, 1, "s1", 171192969)], LOG_DDL), store.table)
     I.replay_windows(messages, store, "s1", from_batch=171192961)
     assert _stream_answer(spark, store) == _batch_answer(spark, topic)
     assert rows(I.read_log(spark, store, "other"), "source_user", "friend") == [(7, 8)]
