@@ -49,20 +49,33 @@ def create_log_table(spark: SparkSession, name: str, location: str | None = None
     )
 
 
-def write_log_batches(deltas: DataFrame, name: str, location: str | None = None) -> None:
+ROWS_PER_FILE = 2_000_000
+
+
+def spread_for(rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Files (and writing tasks) for a batch of ``rows`` rows."""
+    return max(1, -(-rows // rows_per_file))
+
+
+def write_log_batches(deltas: DataFrame, name: str, location: str | None = None, spread: int = 1) -> None:
     """Write the batches present in ``deltas``, each replacing its own partition.
 
     Columns are matched by name: the frame is re-selected in the table's
     column order before the positional insert. Rows are clustered by partition
-    first, so each batch is written as one file.
+    first, so each batch is written as one file; with ``spread`` above 1 (for
+    a batch known to be large, see ``spread_for``) each batch is split by a
+    hash of the pair over that many tasks and files.
     """
     spark = deltas.sparkSession
     create_log_table(spark, name, location)
     ordered = spark.table(name).columns
     # An explicit partition count keeps the write spread over all cores even
-    # when the rows are few and the batches many (one file per batch).
+    # when the rows are few and the batches many.
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows = deltas.select(*[F.col(c) for c in ordered]).repartition(n, *[F.col(c) for c in LOG_PARTITION_COLUMNS])
+    keys = [F.col(c) for c in LOG_PARTITION_COLUMNS]
+    if spread > 1:
+        keys.append(F.pmod(F.xxhash64("source_user", "friend"), F.lit(spread)))
+    rows = deltas.select(*[F.col(c) for c in ordered]).repartition(max(n, spread), *keys)
     view = f"_edgeflow_batches_{uuid.uuid4().hex}"
     rows.createOrReplaceTempView(view)
     try:
@@ -110,12 +123,13 @@ def repair_log(spark: SparkSession, name: str) -> int:
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct(*[c for c in LOG_COLUMNS if c not in LOG_PARTITION_COLUMNS]).alias("_distinct"),
     )
-    replayed = per_batch.where(F.col("_rows") > F.col("_distinct")).select(*LOG_PARTITION_COLUMNS)
-    fixed = log.join(replayed, LOG_PARTITION_COLUMNS, "left_semi").distinct().checkpoint(eager=True)
-    count = fixed.select(*LOG_PARTITION_COLUMNS).distinct().count()
-    if count:
-        write_log_batches(fixed, name)
-    return count
+    replayed = per_batch.where(F.col("_rows") > F.col("_distinct"))
+    largest = replayed.agg(F.max("_distinct").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    if not largest.n:
+        return 0
+    fixed = log.join(replayed.select(*LOG_PARTITION_COLUMNS), LOG_PARTITION_COLUMNS, "left_semi").distinct()
+    write_log_batches(fixed.checkpoint(eager=True), name, spread=spread_for(int(largest.m)))
+    return int(largest.n)
 
 
 # Characters a partition folder name writes as %XX (Hive-style path escaping).
@@ -138,7 +152,7 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"table {name} has no location")
 
 
-def compact_log(spark: SparkSession, name: str, rows_per_file: int = 2_000_000) -> int:
+def compact_log(spark: SparkSession, name: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Rewrite each multi-file partition into fewer files, rows unchanged.
 
     Each rewritten partition goes to a new folder and the table's partition
@@ -186,4 +200,5 @@ def merge_history_into_log(history: DataFrame, name: str) -> None:
     """
     from edgeflow.operators.log import history_batch
 
-    write_log_batches(history_batch(history), name)
+    batch = history_batch(history)
+    write_log_batches(batch, name, spread=spread_for(batch.count()))

@@ -193,3 +193,14 @@ def test_partition_stats_flag_replays(spark):
     assert stats[("s", 0)].replayed and stats[("s", 0)].row_count == 6 and stats[("s", 0)].pair_count == 5
     assert not stats[("s", 2)].replayed and stats[("s", 2)].zero_id_rows == 1
     assert stats[("s", 0)].self_loop_rows == 1
+
+
+def test_large_batch_is_written_by_several_tasks(spark, tmp_path):
+    from edgeflow.sinks.log_table import spread_for
+
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    data = [(u, u + 1, 1, "history", 0) for u in range(200)]
+    write_log_batches(spark.createDataFrame(data, LOG_DDL), name, str(tmp_path / name), spread=spread_for(200, 50))
+    table = read_connections(spark, name)
+    assert 1 < table.select(F.input_file_name()).distinct().count() <= 4
+    assert rows(table.select(*LOG_COLUMNS)) == sorted(data)
