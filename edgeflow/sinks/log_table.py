@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeflow.schemas import LOG_COLUMNS, LOG_DDL, LOG_PARTITION_COLUMNS
+from edgeflow.session import checkpoint_root
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -117,6 +118,7 @@ def repair_log(spark: SparkSession, name: str) -> int:
     checkpointed to the session's checkpoint folder before the overwrite, so
     the rewrite never reads files it is replacing.
     """
+    checkpoint_root(spark)
     spark.catalog.refreshTable(name)
     log = spark.table(name)
     per_batch = log.groupBy(*LOG_PARTITION_COLUMNS).agg(
