@@ -131,28 +131,24 @@ class ConnectionIngest:
 
         entries = read_ledger(spark, self.store, self.stream_id).where("counted > 0")
         mine = entries.where(F.col("epoch") == epoch).select("batch_id")
-        spans = (
-            entries.where(F.col("epoch") != epoch)
-            .join(mine, "batch_id", "left_semi")
-            .select("batch_id", "epoch")
-            .collect()
-        )
-        spanning = sorted({r.batch_id for r in spans})
-        others = sorted({r.epoch for r in spans})
+        earlier = entries.where(F.col("epoch") != epoch).join(mine, "batch_id", "left_semi")
+        # Only the distinct epochs that share a window with this one reach the
+        # driver (to name their folders); the windows themselves stay a frame.
+        others = sorted(r.epoch for r in earlier.select("epoch").distinct().collect())
 
         own = spark.read.schema(PARTIALS_SCHEMA).parquet(
             f"{self.store.partials}/stream_id={self.stream_id}/epoch={epoch_id}"
         )
-        if spanning:
+        if others:
+            spanning = earlier.select("batch_id").distinct()
             paths = [f"{self.store.partials}/stream_id={self.stream_id}/epoch={e}" for e in [*others, epoch_id]]
-            windows = spark.createDataFrame([(w,) for w in spanning], "batch_id bigint")
             summed = (
                 spark.read.schema(PARTIALS_SCHEMA).parquet(*paths)
-                .join(windows, "batch_id", "left_semi")
+                .join(spanning, "batch_id", "left_semi")
                 .groupBy("batch_id", "source_user", "friend")
                 .agg(F.sum("n").alias("n"))
             )
-            rows = own.join(windows, "batch_id", "left_anti").select("batch_id", "source_user", "friend", "n")
+            rows = own.join(spanning, "batch_id", "left_anti").select("batch_id", "source_user", "friend", "n")
             rows = rows.unionByName(summed)
         else:
             rows = own.select("batch_id", "source_user", "friend", "n")
@@ -160,7 +156,7 @@ class ConnectionIngest:
             "source_user", "friend", F.col("n").cast("bigint").alias("connection_strength"), sid.alias("stream_id"), "batch_id"
         )
         write_log_batches(totals, self.store.table, self.store.log_location)
-        log.info("stream %s epoch %s: %d windows span epochs", self.stream_id, epoch_id, len(spanning))
+        log.info("stream %s epoch %s: shares windows with %d earlier epochs", self.stream_id, epoch_id, len(others))
 
 
 def run_connection_stream(
