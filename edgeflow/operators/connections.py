@@ -10,7 +10,7 @@ strength variants rather than neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeflow.operators.ranking import rank_within
@@ -208,3 +208,19 @@ def explore_users(connections: DataFrame, users: DataFrame, max_connections: int
         F.when(drawable, nodes).alias("graph_nodes"),
         F.ceil(F.col("total_connections") / F.lit(grid)).cast("bigint").alias("grid_rows"),
     )
+
+
+def top_connected_users(connections: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` users with the most distinct neighbours (ties on ``user_id``), ranked from 1.
+
+    The limit is the report itself. Counting is a hash aggregate; the ordered
+    take keeps only ``k`` rows per task before merging, so no task sorts all
+    users.
+    """
+    degrees = connections.select("user_id", "connected_to").distinct().groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("neighbours")
+    )
+    top = degrees.orderBy(F.col("neighbours").desc(), F.col("user_id").asc()).limit(k)
+    return top.select(
+        "user_id", "neighbours", F.row_number().over(Window.orderBy(F.col("neighbours").desc(), "user_id")).alias("rank")
+    )

@@ -119,6 +119,11 @@ SELECT CAST({DEFAULT_USER} AS BIGINT) AS user_id, 'success' AS status,
        CAST(count(*) AS BIGINT) AS total_connections
 FROM ({_user_sql(DEFAULT_USER)})
 """
+TOP_CONNECTED_USERS_SQL = f"""
+SELECT user_id, neighbours, CAST(row_number() OVER (ORDER BY neighbours DESC, user_id) AS INTEGER) AS rank
+FROM (SELECT user_id, count(DISTINCT connected_to) AS neighbours FROM ({_ANSWERS_SQL}) GROUP BY user_id)
+ORDER BY neighbours DESC, user_id LIMIT 10
+"""
 READ_CONNECTION_LOG_SQL = "SELECT source_user, friend, connection_strength, stream_id, batch_id FROM connection_log"
 MERGED_VIEW_CONNECTIONS_SQL = """
 WITH merged AS (
@@ -244,3 +249,8 @@ def merged_view_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's answer over the log and the historical edges together."""
     merged = merge_history(connection_log(spark, data_dir), history(spark, data_dir))
     return C.connections_for(merged)
+
+
+def top_connected_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The hubs: the ``k`` users with the most distinct neighbours, ranked."""
+    return C.top_connected_users(C.connections_for(connection_log(spark, data_dir)), k)

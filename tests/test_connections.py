@@ -118,3 +118,8 @@ def test_mutual_connections(spark, small_log):
     from edgeflow.operators.log import mutual_connections
 
     assert rows(mutual_connections(small_log)) == [(1, 2, 3, 1), (1, 3, 1, 3)]
+
+
+def test_top_connected_users(small_log):
+    top = rows(C.top_connected_users(C.connections_for(small_log), k=3), "rank", "user_id", "neighbours")
+    assert top == [(1, 1, 3), (2, 3, 2), (3, 4, 2)]

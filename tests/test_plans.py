@@ -22,7 +22,7 @@ JOBS = [
     (lookup, "total_connections"), (lookup, "size_gate"), (lookup, "connections_document"),
     (lookup, "explore_users"), (lookup, "parse_lookup_requests"), (lookup, "connections_for_requested"),
     (lookup, "answer_lookup_requests"), (lookup, "serve_connection_lookup"), (lookup, "read_connection_log"),
-    (lookup, "merged_view_connections"),
+    (lookup, "merged_view_connections"), (lookup, "top_connected_users"),
     (graph, "ego_edges"), (graph, "ego_nodes"), (graph, "drawable_ego_edges"), (graph, "neighbourhood"),
     (graph, "neighbourhood_first_seed"), (graph, "neighbourhood_all_nodes"), (graph, "induced_subgraph"),
     (graph, "induced_subgraph_keep_all"), (graph, "filter_nodes"), (graph, "filter_nodes_falsy"),
