@@ -195,18 +195,30 @@ def drawable_ego_edges(connections: DataFrame, max_connections: int = DRAW_LIMIT
 
 
 def explore_users(connections: DataFrame, users: DataFrame, max_connections: int = DRAW_LIMIT, grid: int = 5) -> DataFrame:
-    """Explorer view per user: count, drawable flag, graph nodes, grid rows."""
-    counts = total_connections(connections, users)
-    heads = first_rows(connections, max_connections)
-    view = counts.join(heads, "user_id", "left")
-    drawable = F.col("total_connections") <= F.lit(max_connections)
-    nodes = F.array_sort(F.array_distinct(F.concat(F.array(F.col("user_id")), F.coalesce(F.col("neighbours"), F.array().cast("array<bigint>")))))
+    """Explorer view per user: count, drawable flag, graph nodes, grid rows.
+
+    One aggregate over the ranked answer gives both the count (the largest
+    position) and the first ``max_connections`` neighbours, which are only
+    kept while positions are within the bound, so no collected set grows with
+    a user's size.
+    """
+    ranked = order_connections(connections)
+    within = F.col("position") <= F.lit(max_connections)
+    per_user = ranked.groupBy("user_id").agg(
+        F.max("position").cast("bigint").alias("_total"),
+        F.collect_set(F.when(within, F.col("connected_to"))).alias("_first"),
+    )
+    view = users.select("user_id").join(per_user, "user_id", "left")
+    total = F.coalesce(F.col("_total"), F.lit(0).cast("bigint"))
+    drawable = total <= F.lit(max_connections)
+    first = F.coalesce(F.col("_first"), F.array().cast("array<bigint>"))
+    nodes = F.array_sort(F.array_distinct(F.concat(F.array(F.col("user_id")), first)))
     return view.select(
         "user_id",
-        "total_connections",
+        total.alias("total_connections"),
         drawable.alias("drawable"),
         F.when(drawable, nodes).alias("graph_nodes"),
-        F.ceil(F.col("total_connections") / F.lit(grid)).cast("bigint").alias("grid_rows"),
+        F.ceil(total / F.lit(grid)).cast("bigint").alias("grid_rows"),
     )
 
 
