@@ -94,7 +94,7 @@ def test_split_external_read_equals_whole_read(spark, data_root):
 
 
 def _strict_reason(payload):
-    """Reference validation written with the standard JSON parser."""
+    """Validation written with the standard JSON parser."""
     if payload is None:
         return "unparseable"
     text = payload.decode("utf-8", "replace")
@@ -115,7 +115,7 @@ def _refuse(constant):
     raise ValueError(constant)
 
 
-def test_text_jobs_match_a_strict_python_reference(spark, folder):
+def test_text_jobs_match_a_strict_python_parse(spark, folder):
     table = pq.read_table(f"{folder}/edge_messages.parquet").to_pydict()
     keys = list(zip(table["partition_id"], table["msg_offset"]))
     decoded = [v.decode("utf-8", "replace") if v is not None else None for v in table["value"]]
