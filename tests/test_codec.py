@@ -10,7 +10,8 @@ from edgeflow.functions import arrival_window, decode_text, encode_edge, is_json
 from edgeflow.operators.deltas import connection_deltas
 from edgeflow.operators.messages import classify_messages, edge_endpoints, parse_edges
 
-# (payload, expected user_id_1, user_id_2, timestamp); None stands for a null field.
+# Made-up payloads, many deliberately malformed, with the expected
+# (user_id_1, user_id_2, timestamp); None stands for a null field.
 PAYLOADS = [
     ('{"user_id_1":1,"user_id_2":2,"timestamp":1000}', (1, 2, 1000)),
     ('{"user_id_1":1,"user_id_2":2}', (1, 2, None)),
@@ -62,6 +63,7 @@ def test_invalid_utf8_inside_extra_field_still_parses(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up payloads, deliberately broken in different ways.
     cases = [
         ('{"user_id_1":1,"user_id_2":2}', None),
         ('{"user_id_1":1,"user_id_2":2,"timestamp":"late"}', None),
