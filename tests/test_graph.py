@@ -88,3 +88,11 @@ def test_filtered_subgraph_keeps_mutual_edges(spark, nodes, small_log):
     filters = _filters(spark, ("node", "segment", ["a"]))
     got = rows(FL.filtered_subgraph(filters, nodes, small_log), "filter_id", "source_user", "friend")
     assert got == [(0, 1, 1), (0, 1, 3), (0, 3, 1)]
+
+
+def test_replication_paths_agree(spark, small_log, monkeypatch):
+    sets = spark.createDataFrame([(1,), (2,), (3,)], "set_id long")
+    inline = rows(G.replicate_per_set(small_log, sets))
+    monkeypatch.setattr(G, "BROADCAST_SELECTIONS", 0)
+    keyed = rows(G.replicate_per_set(small_log, sets))
+    assert inline == keyed and len(inline) == 3 * small_log.count()
