@@ -98,6 +98,17 @@ def drop_log_batches(spark: SparkSession, name: str, batches: list[tuple[str, in
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
+def log_partitions(spark: SparkSession, name: str, stream_id: str | None = None) -> DataFrame:
+    """``stream_id, batch_id`` of the table's partitions as a frame, from catalog metadata only."""
+    spec = f" PARTITION (stream_id={_sql_literal(stream_id)})" if stream_id is not None else ""
+    parts = spark.sql(f"SHOW PARTITIONS {name}{spec}")
+    return parts.select(
+        # Folder names escape as %XX only, so a literal "+" must survive decoding.
+        F.url_decode(F.regexp_replace(F.regexp_extract("partition", r"stream_id=([^/]*)", 1), r"\+", "%2B")).alias("stream_id"),
+        F.regexp_extract("partition", r"batch_id=(-?[0-9]+)", 1).cast("bigint").alias("batch_id"),
+    )
+
+
 def log_batches(spark: SparkSession, name: str, stream_id: str | None = None) -> list[tuple[str, int]]:
     """``(stream_id, batch_id)`` of the table's partitions, from catalog metadata only.
 

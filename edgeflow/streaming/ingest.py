@@ -39,7 +39,7 @@ from edgeflow.operators.deltas import connection_deltas
 from edgeflow.operators.messages import edge_endpoints, parse_edges, valid_edge, with_arrival_window
 from edgeflow.schemas import LOG_COLUMNS
 from edgeflow.session import shuffle_partitions
-from edgeflow.sinks.log_table import drop_log_batches, log_batches, write_log_batches
+from edgeflow.sinks.log_table import create_log_table, drop_log_batches, log_partitions, write_log_batches
 
 log = logging.getLogger(__name__)
 
@@ -216,7 +216,8 @@ def replay_windows(
 
     Each replayed window replaces its own log partition; windows of this stream
     that come out empty lose their partition entry; other windows and other
-    streams are untouched. Returns the number of windows written.
+    streams are untouched. Only the ids of windows that came out empty reach
+    the driver. Returns 1 when anything was written, else 0.
     """
     spark = messages.sparkSession
     recent = with_arrival_window(messages).where(F.col("batch_id") >= F.lit(from_batch))
@@ -224,14 +225,22 @@ def replay_windows(
     deltas = connection_deltas(counted).withColumn("stream_id", F.lit(stream_id)).select(*LOG_COLUMNS)
     deltas = deltas.persist()
     try:
-        fresh = {r.batch_id for r in deltas.select("batch_id").distinct().collect()}
-        if fresh:
+        if deltas.isEmpty():
+            written = 0
+        else:
             write_log_batches(deltas, store.table, store.log_location)
+            written = 1
+        create_log_table(spark, store.table, store.log_location)
+        fresh = deltas.select("batch_id").distinct()
         stale = [
-            (s, b) for s, b in log_batches(spark, store.table, stream_id) if b >= from_batch and b not in fresh
+            (stream_id, r.batch_id)
+            for r in log_partitions(spark, store.table, stream_id)
+            .where(F.col("batch_id") >= F.lit(from_batch))
+            .join(fresh, "batch_id", "left_anti")
+            .collect()
         ]
         if stale:
             drop_log_batches(spark, store.table, stale)
-        return len(fresh)
+        return written
     finally:
         deltas.unpersist()
