@@ -132,3 +132,10 @@ def test_text_jobs_match_a_strict_python_parse(spark, folder):
     expected_dups = {(k.decode("utf-8", "replace"), len(t), min(t), max(t)) for k, t in arrivals.items() if len(t) > 1}
     got_dups = {(r.value, r.deliveries, r.first_broker_ts, r.last_broker_ts) for r in messages.duplicate_deliveries(spark, folder).collect()}
     assert got_dups == expected_dups
+
+
+def test_ranking_branches_share_one_slicing(spark, data_root):
+    ranked = lookup.order_connections(spark, f"{data_root}/sf0.001")
+    ranked.collect()
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan and "rangepartitioning" in plan
