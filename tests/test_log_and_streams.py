@@ -204,3 +204,14 @@ def test_large_batch_is_written_by_several_tasks(spark, tmp_path):
     table = read_connections(spark, name)
     assert 1 < table.select(F.input_file_name()).distinct().count() <= 4
     assert rows(table.select(*LOG_COLUMNS)) == sorted(data)
+
+
+def test_snapshots_are_cached_and_described(spark, small_log):
+    from edgeflow.sources.tables import load_snapshots
+
+    history = spark.createDataFrame([(1, None, "a.csv"), (1, None, "a.csv")], "user_id_1 long, user_id_2 long, source_file string")
+    cached, summary = load_snapshots({"history_edges": history, "log": small_log}, print_schema_of="history_edges")
+    assert all(df.is_cached for df in cached.values())
+    got = {r.table_name: (r.row_count, r.column_count) for r in summary.collect()}
+    assert got == {"history_edges": (2, 3), "log": (len(SMALL_LOG), 5)}
+    assert summary.where("table_name = 'history_edges'").first().schema == "user_id_1 bigint, user_id_2 bigint, source_file string"
