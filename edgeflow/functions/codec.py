@@ -30,8 +30,10 @@ def decode_text(value: Column | str) -> Column:
 
 
 def _ends_as_object(text: Column) -> Column:
-    # The JSON reader stops after the first value; refuse anything after it.
-    return F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}")
+    # The JSON reader stops after the first value. With one more value behind the
+    # text, an array of exactly two shows that nothing else follows the object.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}") & F.coalesce(alone, F.lit(False))
 
 
 def parse_edge(text: Column | str) -> Column:

@@ -1,29 +1,20 @@
-"""The ingest stream: edge messages to the partitioned connection log.
+"""The ingest stream: edge messages to a replay-safe log of pair counts.
 
 Each message belongs to the 10-second window of its arrival time
-(``batch_id = floor(epoch seconds of broker_ts / 10)``); the log holds, per
-window, the number of counted messages of each ordered user pair, in a
-partition of its own.
+(``batch_id = floor(epoch seconds of broker_ts / 10)``). The log holds, per
+window, the number of counted messages of each ordered user pair.
 
 A micro-batch need not line up with windows: a window can arrive over several
-micro-batches (a trigger boundary, interleaved topic partitions, a backfill).
-Every micro-batch (epoch) therefore:
-
-1. writes its per-window pair counts (*partials*) to a folder of its own,
-   ``partials/stream_id=/epoch=``, replacing an earlier attempt of the epoch;
-2. writes a *ledger* entry per window it touched (messages received and
-   counted), also replacing an earlier attempt;
-3. replaces the log partition of every window it touched. A window no other
-   epoch touched is written from this epoch's counts; a window that spans
-   epochs (found in the ledger) is re-summed from the partials of exactly the
-   epochs that touched it.
-
-Every step replaces data keyed by the epoch or the window, so a micro-batch
-run again after a failure (Spark re-runs the last uncommitted epoch from its
-checkpoint) writes the same content whatever state the interrupted attempt
-left: the log equals one uninterrupted run, and arrival order never changes a
-count. Empty micro-batches write nothing. Per epoch the extra files are one
-partials folder and one small ledger file; only the log is laid out per window.
+micro-batches, and a micro-batch can hold thousands of windows. So every
+micro-batch (epoch) writes its counts once, to one folder of its own below
+``stream_id=/epoch=``, with the window as a column. An epoch that Spark runs again after
+a failure replaces its own folder, so a restart neither loses nor doubles
+anything, whatever the stop point. Readers sum a window over the epochs it
+arrived in. The folders need no catalog: any session that reaches the storage
+sees the whole log.
+
+Reprocessed windows go to a folder of their own, next to an entry that voids what
+earlier epochs and replays hold for those windows. Epochs that run later still add to them.
 """
 
 from __future__ import annotations
@@ -31,133 +22,90 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgeflow.operators.deltas import connection_deltas
-from edgeflow.operators.messages import edge_endpoints, parse_edges, valid_edge, with_arrival_window
-from edgeflow.schemas import LOG_COLUMNS
-from edgeflow.session import shuffle_partitions
-from edgeflow.sinks.log_table import create_log_table, drop_log_batches, log_partitions, write_log_batches
+from edgeflow.operators.messages import edge_endpoints, parse_edges, with_arrival_window
 
 log = logging.getLogger(__name__)
 
-PARTIALS_SCHEMA = "batch_id bigint, source_user bigint, friend bigint, n bigint, stream_id string, epoch bigint"
-LEDGER_SCHEMA = "batch_id bigint, received bigint, counted bigint, stream_id string, epoch bigint"
+# One row per window and pair; the row without users holds the messages received.
+COUNTS_SCHEMA = "batch_id bigint, source_user bigint, friend bigint, n bigint, stream_id string, epoch bigint"
+REPLAYS_SCHEMA = "from_batch bigint, last_epoch bigint, stream_id string, replay bigint"
 
 
 @dataclass
 class LogStore:
-    """Where one ingest job keeps its tables.
-
-    ``table`` is the catalog name of the log (created at ``root/log`` on first
-    write); partials and the ledger live beside it under ``root``.
-    """
+    """The folder where ingest jobs keep their log; several streams can share it."""
 
     root: str
-    table: str
-
-    @property
-    def log_location(self) -> str:
-        return f"{self.root}/log"
 
     @property
-    def partials(self) -> str:
-        return f"{self.root}/partials"
+    def counts(self) -> str:
+        return f"{self.root}/counts"
 
     @property
-    def ledger(self) -> str:
-        return f"{self.root}/ledger"
+    def replays(self) -> str:
+        return f"{self.root}/replays"
 
 
-def _replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
-        .parquet(path)
-    )
+def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
-def read_ledger(spark: SparkSession, store: LogStore, stream_id: str) -> DataFrame:
-    """Per (window, epoch) of the stream: messages received and counted."""
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{store.ledger}/stream_id={stream_id}").withColumn(
-        "stream_id", F.lit(stream_id)
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows below a folder, none if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def window_counts(parsed: DataFrame, on_invalid: str) -> DataFrame:
+    """Per window of parsed messages: pair counts, and one row without users for all messages received."""
+    pairs = connection_deltas(edge_endpoints(parsed, on_invalid, keep=["batch_id"]))
+    received = parsed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    nobody = F.lit(None).cast("bigint")
+    return pairs.select("batch_id", "source_user", "friend", F.col("connection_strength").alias("n")).unionByName(
+        received.select("batch_id", nobody.alias("source_user"), nobody.alias("friend"), "n")
     )
 
 
 class ConnectionIngest:
-    """The per-micro-batch work of the ingest stream (``foreachBatch`` target)."""
+    """The per-micro-batch work of the ingest stream (``foreachBatch`` target).
+
+    ``report`` holds the last written epoch's counts: messages ``received`` and log rows ``written``.
+    """
 
     def __init__(self, store: LogStore, stream_id: str, on_invalid: str = "drop"):
         self.store = store
         self.stream_id = stream_id
         self.on_invalid = on_invalid
+        self.report: dict[str, int] = {}
 
     def __call__(self, messages: DataFrame, epoch_id: int) -> None:
-        self.process(messages, epoch_id)
-
-    def process(self, messages: DataFrame, epoch_id: int) -> None:
-        if messages.isEmpty():
-            return
         parsed = parse_edges(with_arrival_window(messages), keep=["batch_id"]).persist()
         try:
-            self._write_epoch(messages.sparkSession, parsed, epoch_id)
+            if parsed.isEmpty():
+                return
+            seen = Observation()
+            counts = window_counts(parsed, self.on_invalid).observe(
+                seen,
+                F.sum(F.when(F.col("source_user").isNull(), F.col("n"))).alias("received"),
+                F.count("source_user").alias("written"),
+            )
+            rows = counts.withColumns({"stream_id": F.lit(self.stream_id), "epoch": F.lit(epoch_id).cast("bigint")})
+            _replace_partitions(rows, self.store.counts, "stream_id", "epoch")
+            self.report = dict(seen.get)
+            log.info("stream %s epoch %s: received %s messages, wrote %s rows", self.stream_id, epoch_id, *(self.report[k] for k in ("received", "written")))
         finally:
             parsed.unpersist()
 
-    def _write_epoch(self, spark: SparkSession, parsed: DataFrame, epoch_id: int) -> None:
-        sid, epoch = F.lit(self.stream_id), F.lit(epoch_id).cast("bigint")
-        n = shuffle_partitions(spark)
-
-        counted = edge_endpoints(parsed, self.on_invalid, keep=["batch_id"])
-        partial = connection_deltas(counted).select(
-            "batch_id", "source_user", "friend", F.col("connection_strength").alias("n"),
-            sid.alias("stream_id"), epoch.alias("epoch"),
-        )
-        # One folder per epoch, rows clustered by window so a window's rows
-        # sit together and later reads skip the rest by row-group statistics.
-        _replace_partitions(
-            partial.repartitionByRange(n, "batch_id").sortWithinPartitions("batch_id"),
-            self.store.partials, ["stream_id", "epoch"],
-        )
-
-        counts = valid_edge() if self.on_invalid == "drop" else F.lit(True)
-        ledger = parsed.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("received"), F.count(F.when(counts, F.lit(1))).alias("counted")
-        ).select("batch_id", "received", "counted", sid.alias("stream_id"), epoch.alias("epoch"))
-        _replace_partitions(ledger.coalesce(1), self.store.ledger, ["stream_id", "epoch"])
-
-        entries = read_ledger(spark, self.store, self.stream_id).where("counted > 0")
-        mine = entries.where(F.col("epoch") == epoch).select("batch_id")
-        earlier = entries.where(F.col("epoch") != epoch).join(mine, "batch_id", "left_semi")
-        # Only the distinct epochs that share a window with this one reach the
-        # driver (to name their folders); the windows themselves stay a frame.
-        others = sorted(r.epoch for r in earlier.select("epoch").distinct().collect())
-
-        own = spark.read.schema(PARTIALS_SCHEMA).parquet(
-            f"{self.store.partials}/stream_id={self.stream_id}/epoch={epoch_id}"
-        )
-        if others:
-            spanning = earlier.select("batch_id").distinct()
-            paths = [f"{self.store.partials}/stream_id={self.stream_id}/epoch={e}" for e in [*others, epoch_id]]
-            summed = (
-                spark.read.schema(PARTIALS_SCHEMA).parquet(*paths)
-                .join(spanning, "batch_id", "left_semi")
-                .groupBy("batch_id", "source_user", "friend")
-                .agg(F.sum("n").alias("n"))
-            )
-            rows = own.join(spanning, "batch_id", "left_anti").select("batch_id", "source_user", "friend", "n")
-            rows = rows.unionByName(summed)
-        else:
-            rows = own.select("batch_id", "source_user", "friend", "n")
-        totals = rows.select(
-            "source_user", "friend", F.col("n").cast("bigint").alias("connection_strength"), sid.alias("stream_id"), "batch_id"
-        )
-        write_log_batches(totals, self.store.table, self.store.log_location)
-        log.info("stream %s epoch %s: shares windows with %d earlier epochs", self.stream_id, epoch_id, len(others))
-
 
 def run_connection_stream(
     messages: DataFrame,
@@ -170,15 +118,9 @@ def run_connection_stream(
 ) -> StreamingQuery:
     """Start the ingest stream; ``trigger=None`` processes what is available, then stops.
 
-    Per-micro-batch counts of received and valid messages are also observed on
-    the live stream (``query.lastProgress["observedMetrics"]["ingest"]``).
+    Each micro-batch logs how many messages it received and how many log rows it wrote.
     """
-    observed = messages.observe(
-        "ingest",
-        F.count(F.lit(1)).alias("received"),
-        F.count(F.when(F.col("value").isNotNull(), F.lit(1))).alias("with_value"),
-    )
-    writer = observed.writeStream.foreachBatch(ConnectionIngest(store, stream_id, on_invalid)).option(
+    writer = messages.writeStream.foreachBatch(ConnectionIngest(store, stream_id, on_invalid)).option(
         "checkpointLocation", checkpoint
     )
     if query_name:
@@ -187,60 +129,52 @@ def run_connection_stream(
     return writer.start()
 
 
-def read_log(spark: SparkSession, store: LogStore, stream_id: str | None = None) -> DataFrame:
-    """The log table, refreshed, optionally for one stream."""
-    spark.catalog.refreshTable(store.table)
-    df = spark.table(store.table)
+def _current_counts(spark: SparkSession, store: LogStore, stream_id: str | None) -> DataFrame:
+    """Counts of epochs and finished replays that no later replay has voided. Replays have negative epochs, in falling order."""
+    counts = _read(spark, store.counts, COUNTS_SCHEMA)
+    replays = _read(spark, store.replays, REPLAYS_SCHEMA).withColumnRenamed("stream_id", "replayed")
     if stream_id is not None:
-        df = df.where(F.col("stream_id") == F.lit(stream_id))
-    return df.select("stream_id", "batch_id", "source_user", "friend", "connection_strength")
+        counts, replays = counts.where(F.col("stream_id") == stream_id), replays.where(F.col("replayed") == stream_id)
+    finished = replays.select(F.col("replayed").alias("stream_id"), (-F.col("replay")).alias("epoch"))
+    counts = counts.where("epoch >= 0").unionByName(counts.where("epoch < 0").join(finished, ["stream_id", "epoch"], "left_semi"))
+    earlier = F.when(F.col("epoch") < 0, -F.col("epoch") < F.col("replay")).otherwise(F.col("epoch") <= F.col("last_epoch"))
+    return counts.join(
+        replays, (F.col("stream_id") == F.col("replayed")) & (F.col("batch_id") >= F.col("from_batch")) & earlier, "left_anti"
+    )
+
+
+def read_log(spark: SparkSession, store: LogStore, stream_id: str | None = None) -> DataFrame:
+    """The log as it stands, optionally of one stream: one row per window and ordered pair."""
+    keys = ["stream_id", "batch_id", "source_user", "friend"]
+    pairs = _current_counts(spark, store, stream_id).where(F.col("source_user").isNotNull())
+    return pairs.groupBy(*keys).agg(F.sum("n").alias("connection_strength"))
 
 
 def stream_batch_summary(spark: SparkSession, store: LogStore, stream_id: str) -> DataFrame:
     """Per window with messages: messages received and log rows written."""
-    arrivals = read_ledger(spark, store, stream_id).groupBy("batch_id").agg(
-        F.sum("received").cast("bigint").alias("received_records")
-    )
-    written = read_log(spark, store, stream_id).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("connections_processed")
-    )
-    return arrivals.join(written, "batch_id", "left").select(
-        "batch_id", "received_records", F.coalesce("connections_processed", F.lit(0)).cast("bigint").alias("connections_processed")
+    per_pair = _current_counts(spark, store, stream_id).groupBy("batch_id", "source_user", "friend").agg(F.sum("n").alias("n"))
+    return per_pair.groupBy("batch_id").agg(
+        F.sum(F.when(F.col("source_user").isNull(), F.col("n"))).alias("received_records"),
+        F.count("source_user").alias("connections_processed"),
     )
 
 
-def replay_windows(
-    messages: DataFrame, store: LogStore, stream_id: str, from_batch: int, on_invalid: str = "drop"
-) -> int:
-    """Reprocess every window from ``from_batch`` on from a batch read of the messages.
+def replay_windows(messages: DataFrame, store: LogStore, stream_id: str, from_batch: int, on_invalid: str = "drop") -> None:
+    """Reprocess every window from ``from_batch`` on from a batch read of the messages consumed so far.
 
-    Each replayed window replaces its own log partition; windows of this stream
-    that come out empty lose their partition entry; other windows and other
-    streams are untouched. Only the ids of windows that came out empty reach
-    the driver. Returns 1 when anything was written, else 0.
+    The replayed windows replace what the log held for them; a window that is now empty leaves no
+    rows. Other windows and other streams are untouched. The entry that voids the
+    old rows is written last, so an interrupted replay changes nothing.
     """
     spark = messages.sparkSession
-    recent = with_arrival_window(messages).where(F.col("batch_id") >= F.lit(from_batch))
-    counted = edge_endpoints(parse_edges(recent, keep=["batch_id"]), on_invalid, keep=["batch_id"])
-    deltas = connection_deltas(counted).withColumn("stream_id", F.lit(stream_id)).select(*LOG_COLUMNS)
-    deltas = deltas.persist()
-    try:
-        if deltas.isEmpty():
-            written = 0
-        else:
-            write_log_batches(deltas, store.table, store.log_location)
-            written = 1
-        create_log_table(spark, store.table, store.log_location)
-        fresh = deltas.select("batch_id").distinct()
-        stale = [
-            (stream_id, r.batch_id)
-            for r in log_partitions(spark, store.table, stream_id)
-            .where(F.col("batch_id") >= F.lit(from_batch))
-            .join(fresh, "batch_id", "left_anti")
-            .collect()
-        ]
-        if stale:
-            drop_log_batches(spark, store.table, stale)
-        return written
-    finally:
-        deltas.unpersist()
+    last_epoch = _read(spark, store.counts, COUNTS_SCHEMA).where(F.col("stream_id") == stream_id).agg(F.max("epoch")).first()[0]
+    last_replay = _read(spark, store.replays, REPLAYS_SCHEMA).where(F.col("stream_id") == stream_id).agg(F.max("replay")).first()[0]
+    replay = (last_replay or 0) + 1
+    recent = parse_edges(with_arrival_window(messages), keep=["batch_id"]).where(F.col("batch_id") >= F.lit(from_batch))
+    rows = window_counts(recent, on_invalid).withColumns({"stream_id": F.lit(stream_id), "epoch": F.lit(-replay).cast("bigint")})
+    _replace_partitions(rows, store.counts, "stream_id", "epoch")
+    entry = spark.range(1).select(
+        F.lit(from_batch).cast("bigint").alias("from_batch"), F.lit(-1 if last_epoch is None else last_epoch).cast("bigint").alias("last_epoch"),
+        F.lit(stream_id).alias("stream_id"), F.lit(replay).cast("bigint").alias("replay"),
+    )
+    _replace_partitions(entry, store.replays, "stream_id", "replay")

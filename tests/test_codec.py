@@ -32,6 +32,10 @@ PAYLOADS = [
     ('{"user_id_1":true,"user_id_2":5}', (None, 5, None)),
     ("{'user_id_1':1,'user_id_2':5}", (None, None, None)),
     ('{"user_id_1":1,"user_id_2":5} trailing', (None, None, None)),
+    ('{"user_id_1":1,"user_id_2":5}{"x":1}', (None, None, None)),
+    ('{"user_id_1":1,"user_id_2":5} }', (None, None, None)),
+    ('{"user_id_1":1,"user_id_2":5},}', (None, None, None)),
+    ('{"user_id_1":1,"user_id_2":5},{"x":1}', (None, None, None)),
     ('{"user_id_1":01,"user_id_2":5}', (None, None, None)),
     ('{"user_id_1":NaN,"user_id_2":5}', (None, None, None)),
     ('{"user_id_1":1,"user_id_2":5', (None, None, None)),

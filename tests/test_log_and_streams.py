@@ -55,7 +55,7 @@ def topic(spark, tmp_path):
 
 
 def _store(tmp_path):
-    return I.LogStore(root=str(tmp_path / f"store-{uuid.uuid4().hex[:6]}"), table=f"log_{uuid.uuid4().hex[:8]}")
+    return I.LogStore(str(tmp_path / f"store-{uuid.uuid4().hex[:6]}"))
 
 
 def _source(spark, folder):
@@ -94,25 +94,40 @@ def test_restart_from_checkpoint_neither_loses_nor_doubles(spark, topic, tmp_pat
     assert _stream_answer(spark, store) == _batch_answer(spark, topic)
 
 
-def test_replaying_a_micro_batch_rewrites_the_same_partitions(spark, topic, tmp_path):
+def test_running_an_epoch_again_replaces_it_and_a_new_session_sees_the_log(spark, topic, tmp_path):
     store = _store(tmp_path)
     messages = spark.read.schema(MESSAGE).parquet(topic)
-    job = I.ConnectionIngest(store, "s1")
+    job = I.ConnectionIngest(store, "team/a:1")
     job(messages, 0)
     job(messages, 0)
-    assert _stream_answer(spark, store) == _batch_answer(spark, topic)
+    assert job.report == {"received": 11, "written": 5}
+    assert _stream_answer(spark.newSession(), I.LogStore(store.root), "team/a:1") == _batch_answer(spark, topic)
 
 
-def test_window_replay_replaces_only_its_partitions(spark, topic, tmp_path):
-    store = _store(tmp_path)
+def test_replayed_windows_stay_replaced_when_later_epochs_add_to_them(spark, topic, tmp_path):
+    store, w1 = _store(tmp_path), 171192961
     messages = spark.read.schema(MESSAGE).parquet(topic)
-    I.ConnectionIngest(store, "s1")(messages, 0)
-    write_log_batches(spark.createDataFrame([(7, 8, 1, "other", 171192961)], LOG_DDL), store.table)
-    # A window with no messages left in the source must come out empty.
-    write_log_batches(spark.createDataFrame([(9, 9, 1, "s1", 171192969)], LOG_DDL), store.table)
-    I.replay_windows(messages, store, "s1", from_batch=171192961)
-    assert _stream_answer(spark, store) == _batch_answer(spark, topic)
-    assert rows(I.read_log(spark, store, "other"), "source_user", "friend") == [(7, 8)]
+    job = I.ConnectionIngest(store, "s1")
+    job(messages, 0)
+    # Window 171192969 is no longer in the source, so its replay is empty.
+    job(spark.createDataFrame([_message(0, 9, 95, _edge(9, 9))], MESSAGE), 1)
+    I.ConnectionIngest(store, "other")(messages, 0)
+    for _ in range(2):
+        I.replay_windows(messages, store, "s1", from_batch=w1)
+        assert _stream_answer(spark, store) == _batch_answer(spark, topic)
+    job(spark.createDataFrame([_message(0, 10, 13, _edge(3, 1))], MESSAGE), 2)
+    log = {r[:3]: r[3] for r in _stream_answer(spark, store)}
+    assert log == {r[:3]: r[3] + (r[:3] == (w1, 3, 1)) for r in _batch_answer(spark, topic)}
+    assert _stream_answer(spark, store, "other") == _batch_answer(spark, topic)
+
+
+def test_an_epoch_of_only_bad_messages_is_counted_as_received(spark, tmp_path):
+    store = _store(tmp_path)
+    job = I.ConnectionIngest(store, "s1")
+    job(spark.createDataFrame([_message(0, 0, 1, "ping"), _message(0, 1, 2, None)], MESSAGE), 0)
+    assert job.report == {"received": 2, "written": 0}
+    assert _stream_answer(spark, store) == []
+    assert rows(I.stream_batch_summary(spark, store, "s1")) == [(171192960, 2, 0)]
 
 
 def test_empty_micro_batch_writes_nothing(spark, tmp_path):
