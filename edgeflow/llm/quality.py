@@ -20,7 +20,7 @@ RULES = {
     "mostly_repeated_words": "100 * n_repeat_words > 50 * n_words",
     "many_symbols": "5 * n_symbols > n_words",
     "odd_word_length": "n_words > 0 and (word_chars < 2 * n_words or word_chars > 16 * n_words)",
-    "many_repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "many_repeated_lines": "n_dup_lines > 3 and 100 * n_dup_lines > 30 * n_lines",
 }
 BASE_RULES = ("too_short", "mostly_repeated_words")
 
@@ -58,6 +58,11 @@ def _repeated_words() -> Column:
     )[0]
 
 
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows behind a one-row generator, so that no later filter or lambda repeats their expressions."""
+    return rows.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in rows.columns]))))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """doc_id and the measurements that the rules use, over the whole text; a null text counts as empty.
 
@@ -72,7 +77,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
-    windowed = counted.select(
+    windowed = _computed_once(counted).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -85,7 +90,7 @@ def measure(docs: DataFrame) -> DataFrame:
         ).alias("windows"),
     )
     repeated = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _repeated_words()).otherwise(0)
-    return windowed.withColumn("n_repeat_words", repeated.cast("long")).drop("windows")
+    return _computed_once(_computed_once(windowed).withColumn("n_repeat_words", repeated.cast("long")).drop("windows"))
 
 
 def quality_ledger(docs: DataFrame) -> DataFrame:
