@@ -26,5 +26,5 @@ def test_audience_languages_are_tidied(spark, small_log):
 def test_follow_activity(spark, small_log, ends, state, strength):
     history = spark.createDataFrame([(1, 2), (1, 2), (2, 3), (None, 4)], "user_id_1 long, user_id_2 long")
     found = {(r.user_id, r.followed_id): (r.state, r.total_strength) for r in follow_activity(history, small_log).collect()}
-    assert len(found) == 8
+    assert len(found) == 9
     assert found[ends] == (state, strength)
