@@ -35,32 +35,27 @@ def load_pieces(model_file: str) -> dict[str, tuple[int, float]]:
 
 def encode_segment(segment: str, pieces: dict[str, tuple[int, float]], dropout: float = 0.0, seed: int = 0) -> tuple[int, ...]:
     """Merge the characters of a segment; characters that are no piece, and a real U+2581, become bytes."""
-    symbols = [SPACE if c == " " else f"\0{c}" if c == SPACE else c for c in segment]
-    after = [*range(1, len(symbols)), -1]
-    before = [*range(-1, len(symbols) - 1)]
-    least = int(dropout * 2**32)
-
-    def candidate(left: int, right: int) -> tuple[float, int, int, str] | None:
-        joined = symbols[left] + symbols[right]
-        found = pieces.get(joined)
-        return (-found[1], left, right, joined) if found else None
-
-    agenda = [c for k in range(len(symbols) - 1) if (c := candidate(k, k + 1))]
+    get, hashed = pieces.get, xxhash.xxh32_intdigest
+    symbols = [f"\0{c}" if c == SPACE else SPACE if c == " " else c for c in segment] if SPACE in segment else list(segment.replace(" ", SPACE))
+    size, least, key = len(symbols), int(dropout * 2**32), seed * 1_000_003 % 2**31
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    agenda = [(-found[1], k, k + 1, joined) for k, joined in enumerate(map(str.__add__, symbols, symbols[1:])) if (found := get(joined))]
     heapify(agenda)
     while agenda:
         _, left, right, joined = heappop(agenda)
         if after[left] != right or symbols[left] + symbols[right] != joined:
             continue
-        if least and xxhash.xxh32_intdigest(f"{left} {joined}", seed) < least:
+        if least and hashed(joined, key + left) < least:
             continue
-        symbols[left], symbols[right], after[left] = joined, "", after[right]
-        if after[right] >= 0:
-            before[after[right]] = left
-            if c := candidate(left, after[right]):
-                heappush(agenda, c)
-        after[right] = -2
-        if before[left] >= 0 and (c := candidate(before[left], left)):
-            heappush(agenda, c)
+        symbols[left], symbols[right] = joined, ""
+        following = after[left] = after[right]
+        after[right] = -1
+        if following < size:
+            before[following] = left
+            if found := get(wider := joined + symbols[following]):
+                heappush(agenda, (-found[1], left, following, wider))
+        if before[left] >= 0 and (found := get(wider := symbols[before[left]] + joined)):
+            heappush(agenda, (-found[1], before[left], left, wider))
     out: list[int] = []
     for symbol in symbols:
         if symbol in pieces:
