@@ -51,7 +51,9 @@ def rank_within(
     within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     numbered = sliced.withColumn(_LOCAL, F.row_number().over(within))
 
-    slices = numbered.groupBy(_SLICE, *keys).agg(F.max(_LOCAL).alias("_rows"))
+    # Reading every column here too keeps both branches on one exchange, and so on the same slices.
+    every = F.max(F.xxhash64(*df.columns)).alias("_every")
+    slices = numbered.groupBy(_SLICE, *keys).agg(F.max(_LOCAL).alias("_rows"), every).where(F.col("_every").isNotNull())
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         slices.withColumn(_BEFORE, F.sum("_rows").over(earlier))

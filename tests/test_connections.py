@@ -123,3 +123,14 @@ def test_mutual_connections(spark, small_log):
 def test_top_connected_users(small_log):
     top = rows(C.top_connected_users(C.connections_for(small_log), k=3), "rank", "user_id", "neighbours")
     assert top == [(1, 1, 3), (2, 3, 2), (3, 4, 2)]
+
+
+def test_positions_are_exact_with_an_extra_column_written_out(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from edgeflow.operators.ranking import rank_within
+
+    frame = spark.range(400_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"), F.col("id").cast("string").alias("extra"))
+    rank_within(frame, ["g"], [F.desc("v")]).write.parquet(str(tmp_path / "ranked"))
+    found = spark.read.parquet(str(tmp_path / "ranked")).groupBy("g").agg(F.count("*"), F.count_distinct("position"), F.min("position"), F.max("position"))
+    assert all(n == distinct == highest and lowest == 1 for _, n, distinct, lowest, highest in found.collect())

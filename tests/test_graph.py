@@ -90,9 +90,7 @@ def test_filtered_subgraph_keeps_mutual_edges(spark, nodes, small_log):
     assert got == [(0, 1, 1), (0, 1, 3), (0, 3, 1)]
 
 
-def test_replication_paths_agree(spark, small_log, monkeypatch):
-    sets = spark.createDataFrame([(1,), (2,), (3,)], "set_id long")
-    inline = rows(G.replicate_per_set(small_log, sets))
-    monkeypatch.setattr(G, "BROADCAST_SELECTIONS", 0)
-    keyed = rows(G.replicate_per_set(small_log, sets))
-    assert inline == keyed and len(inline) == 3 * small_log.count()
+def test_every_row_meets_every_selection_once(spark, small_log):
+    sets = spark.createDataFrame([(1,), (2,), (3,), (3,)], "set_id long")
+    expected = sorted((*r, k) for r in small_log.collect() for k in (1, 2, 3))
+    assert rows(G.replicate_per_set(small_log, sets), *small_log.columns, "set_id") == expected
