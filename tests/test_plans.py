@@ -8,7 +8,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from edgeflow.plans import graph, log, lookup, messages, trends
+from edgeflow.plans import graph, log, lookup, messages, network, trends
 
 TABLES = ["edge_messages", "connection_log", "history_edges", "user_profiles", "lookup_requests", "seed_sets", "property_filters"]
 
@@ -29,7 +29,7 @@ JOBS = [
     (graph, "filter_edge_nodes"), (graph, "filter_edge_nodes_falsy"), (graph, "filtered_subgraph"),
     (log, "log_partition_stats"), (log, "connection_totals"), (log, "write_connection_batches"),
     (log, "read_external_table"), (log, "load_external_snapshots"), (log, "mutual_connections"),
-    (trends, "connection_strength_trend"), (trends, "follow_activity"),
+    (trends, "connection_strength_trend"), (trends, "follow_activity"), (network, "circle_cohesion"),
 ]
 
 
