@@ -13,12 +13,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     matter, and rows with a null are ignored. Returns node and component for every
     node that is not itself the smallest of its component. Alternates two steps that
     hang each node's neighbours under the smallest of them, which needs about
-    log(nodes) passes; each pass is checkpointed to shared storage.
+    log(nodes) passes; the links and each pass are checkpointed to shared storage.
     """
     edges = (
         links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
         .where("a is not null and b is not null and node != low")
         .distinct()
+        .checkpoint()
     )
     before = None
     while True:
