@@ -23,14 +23,14 @@ def circle_cohesion(log: DataFrame) -> DataFrame:
     a, b = F.col("source_user"), F.col("friend")
     pairs = log.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("user_id"), (F.col("a") != F.col("b")).cast("int").alias("linked"))
-    degrees = ends.groupBy("user_id").agg(F.sum("linked").alias("neighbours")).checkpoint()
+    degrees = ends.groupBy("user_id").agg(F.sum("linked").alias("neighbours"))
     known = (
         pairs.where("a != b")
         .join(degrees.select(F.col("user_id").alias("a"), F.col("neighbours").alias("na")), "a")
         .join(degrees.select(F.col("user_id").alias("b"), F.col("neighbours").alias("nb")), "b")
     )
     one, two = F.struct(F.col("na").alias("n"), F.col("a").alias("id")), F.struct(F.col("nb").alias("n"), F.col("b").alias("id"))
-    links = known.select(F.least(one, two)["id"].alias("low"), F.greatest(one, two)["id"].alias("high")).checkpoint()
+    links = known.select(F.least(one, two)["id"].alias("low"), F.greatest(one, two)["id"].alias("high"))
     paths = links.withColumnRenamed("high", "middle").join(links.withColumnRenamed("low", "middle"), "middle")
     triangles = paths.join(links, ["low", "high"]).select(F.explode(F.array("low", "middle", "high")).alias("user_id"))
     inside = triangles.groupBy("user_id").agg(F.count("*").alias("neighbour_links"))

@@ -22,7 +22,6 @@ FROM ids LEFT JOIN d USING (user_id) LEFT JOIN t USING (user_id)
 
 def circle_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each user's neighbours are connected to each other."""
-    checkpoint_root(spark)
     return N.circle_cohesion(connection_log(spark, data_dir))
 
 
