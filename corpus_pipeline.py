@@ -27,9 +27,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate component."""
+    """Keep one document of each component of texts that share at least 80 percent of their word runs."""
     checkpoint_root(spark)
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, percent=80)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

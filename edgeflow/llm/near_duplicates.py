@@ -9,8 +9,8 @@
    threshold join their documents into loose clusters.
 4. Full sets are compared inside each loose cluster, and only confirmed links count.
 
-With 20 bands of 5 minima, a pair exactly at similarity 0.85 is missed about once in
-100,000 times, and more similar pairs less often. Buckets and clusters above BLOCK
+With 25 bands of 5 minima, a pair exactly at similarity 0.8 is missed about once in
+20,000 times, one at 0.85 once in 2 million. Buckets and clusters above BLOCK
 members are split into blocks and every pair of blocks is compared in its own group,
 so no task holds a large group. Only a spanning set of links is written, never all pairs.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from edgeflow.llm.components import connected_components
 from edgeflow.llm.words import distinct_runs, mix, slices, split_words
 
-HASHES, BANDS, ROWS, LOW_BITS = 128, 20, 5, 4
+HASHES, BANDS, ROWS, LOW_BITS = 128, 25, 5, 4
 BLOCK = 512
 MOST_SPLIT_BUCKETS = 1_000_000
 #: Standard deviations below the threshold at which an estimated pair is still checked in full.

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from edgeflow.llm import language_model
 from edgeflow.llm.credential_scan import scan_credentials
 from edgeflow.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -69,6 +70,15 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert {r.doc_id for r in kept.collect()} == set(component.values())
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    words = [f"word{k}" for k in range(300)]
+    copy = ["changed" if k % 50 == 25 else word for k, word in enumerate(words)]
+    one, two = shingles(" ".join(words)), shingles(" ".join(copy))
+    assert 0.8 <= len(one & two) / len(one | two) < 0.85
+    docs = documents(spark, [" ".join(words), " ".join(copy), prose(300, 8)])
+    assert {r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_quality_measurements_and_verdicts(spark, texts):
     texts = [*texts, "same line here\n" * 30, prose(60, 9) + " ### $$$" * 10]
     rows = {r.doc_id: r for r in apply_policy(quality_ledger(documents(spark, texts))).collect()}
