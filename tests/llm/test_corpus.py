@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from edgeflow.llm import language_model
+from edgeflow.llm import language_model, subwords
 from edgeflow.llm.credential_scan import scan_credentials
 from edgeflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from edgeflow.llm.packing import best_fit, pack_texts
@@ -150,6 +150,27 @@ def test_subwords_decode_exactly(spark, texts, dropout):
     assert (changed > 10) == (dropout > 0)
 
 
+def test_each_occurrence_of_a_word_is_cut_up_anew(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    names = {k: piece for piece, (k, _) in load_pieces(model).items()}
+    rows = encode_documents(documents(spark, ["something " * 200] * 8), model, 0.3).collect()
+    found = []
+    for row in rows:
+        words = "|".join(names[k] for k in row.token_ids).split("▁")
+        found.append(tuple(w.strip("|") for w in words))
+    assert len(set(found)) == len(rows)
+    assert all(len(set(words)) > 10 for words in found)
+
+
+def test_long_and_short_segments_merge_alike(monkeypatch):
+    merges = subwords.Merges(load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    texts, keys = [prose(200, 6), "", "a" * 50 + " ===== é▁"], np.arange(3, dtype=np.uint64)
+    in_step = subwords.encode_batch(texts, keys, merges, 0.2)
+    monkeypatch.setattr(subwords, "LONGEST", 1)
+    for one, other in zip(in_step, subwords.encode_batch(texts, keys, merges, 0.2), strict=True):
+        assert one.tolist() == other.tolist()
+
+
 def test_language_model_counts_and_held_out_gain(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 300)
     nouns, verbs = [f"noun{k}" for k in range(40)], [f"verb{k}" for k in range(40)]
