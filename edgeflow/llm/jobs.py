@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgeflow.llm.credential_scan import scan_credentials
 from edgeflow.llm.language_model import score_documents
@@ -17,7 +18,7 @@ from edgeflow.llm.packing import pack_texts
 from edgeflow.llm.personal_data import find_personal_data
 from edgeflow.llm.quality import apply_policy, quality_ledger
 from edgeflow.llm.repeated_spans import without_repeated_spans
-from edgeflow.llm.subwords import encode_documents
+from edgeflow.llm.subwords import decode_documents, encode_documents
 from edgeflow.llm.url_trust import judge_pages
 from edgeflow.llm.vector_search import nearest_vectors
 from edgeflow.session import checkpoint_root
@@ -60,8 +61,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subword ids of each text; the folder of tokenizer files is named by TOKENIZER_DIR."""
-    return encode_documents(_read(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Subword ids of each text, and xxhash64 of the text decoded from them; the folder of tokenizer files is named by TOKENIZER_DIR."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_documents(encode_documents(_read(spark, data_dir, "documents"), model_file), model_file)
+    return decoded.withColumn("text_hash", F.xxhash64("text")).drop("text")
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

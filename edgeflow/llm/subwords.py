@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from edgeflow.llm.words import mix, slices
 
@@ -224,7 +225,7 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
     """Token ids of every whole text of docs (doc_id, text): doc_id, n_tokens, token_ids.
 
     As usual for this vocabulary, a space is put before the text. A null text has null
-    tokens. decode_tokens gives back each text exactly, whatever the dropout.
+    tokens. decode_documents gives back each text exactly, whatever the dropout.
     The model file is read once, by the driver program.
     """
     merges = docs.sparkSession.sparkContext.broadcast(Merges(load_pieces(model_file)))
@@ -232,9 +233,38 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
     return texts.mapInArrow(encode_texts({"merges": merges}, dropout, seed), "doc_id long, n_tokens long, token_ids array<int>")
 
 
+def decode_texts(model: dict) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelt, begins = model["spelling"].value
+        lengths = np.diff(begins)
+        for batch in batches:
+            for at in range(0, len(batch), 64):
+                part = batch.slice(at, 64)
+                lists = part["token_ids"]
+                tokens = lists.flatten().to_numpy()
+                first = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+                ends = np.cumsum(np.append(0, lengths[tokens]))
+                data = spelt[np.repeat(begins[tokens] - ends[:-1], lengths[tokens]) + np.arange(ends[-1])].tobytes()
+                texts = [data[low + 1 : high] if known else None for low, high, known in zip(ends[first[:-1]], ends[first[1:]], lists.is_valid().to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*part.schema.names, "text"])
+
+    return decode
+
+
+def decode_documents(tokens: DataFrame, model_file: str) -> DataFrame:
+    """Add the text that each row's token_ids stand for, as encode_documents made them; null tokens give a null text."""
+    names = {k: piece for piece, (k, _) in load_pieces(model_file).items()}
+    spellings = [_spelling(names.get(k, "")) for k in range(max(names) + 1)]
+    spelling = np.frombuffer(b"".join(spellings), np.uint8), np.cumsum([0, *map(len, spellings)])
+    shared = tokens.sparkSession.sparkContext.broadcast(spelling)
+    rows = tokens.withColumn("token_ids", F.col("token_ids").cast("array<int>"))
+    return rows.mapInArrow(decode_texts({"spelling": shared}), StructType([*rows.schema.fields, StructField("text", StringType())]))
+
+
+def _spelling(name: str) -> bytes:
+    return bytes([int(name[3:5], 16)]) if re.fullmatch(r"<0x[0-9A-F]{2}>", name) else name.replace(SPACE, " ").encode()
+
+
 def decode_tokens(token_ids: list[int], names: dict[int, str]) -> str:
     """The text of one sequence; names maps ids to pieces."""
-    out = bytearray()
-    for name in map(names.__getitem__, token_ids):
-        out += bytes([int(name[3:5], 16)]) if re.fullmatch(r"<0x[0-9A-F]{2}>", name) else name.replace(SPACE, " ").encode()
-    return out.decode()[1:]
+    return b"".join(_spelling(names[k]) for k in token_ids).decode()[1:]

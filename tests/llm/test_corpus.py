@@ -9,9 +9,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from edgeflow.llm import language_model, subwords
+from edgeflow.llm import jobs, language_model, subwords
 from edgeflow.llm.credential_scan import scan_credentials
 from edgeflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from edgeflow.llm.packing import best_fit, pack_texts
@@ -150,6 +151,13 @@ def test_subwords_decode_exactly(spark, texts, dropout):
     assert (changed > 10) == (dropout > 0)
 
 
+def test_decoded_table_equals_its_texts(spark, texts, tmp_path):
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.document_tokens(spark, str(tmp_path)).select("doc_id", "text_hash").collect()
+    expected = documents(spark, texts).select("doc_id", F.xxhash64("text").alias("text_hash")).collect()
+    assert sorted(rows) == sorted(expected)
+
+
 def test_each_occurrence_of_a_word_is_cut_up_anew(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     names = {k: piece for piece, (k, _) in load_pieces(model).items()}
