@@ -158,6 +158,15 @@ def test_decoded_table_equals_its_texts(spark, texts, tmp_path):
     assert sorted(rows) == sorted(expected)
 
 
+def test_pieces_of_source_code_are_used(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "def __init__(self): ____;\r\n"
+    (row,) = encode_documents(documents(spark, [text]), model, 0.0).collect()
+    assert row.token_ids == SentencePieceProcessor(model_file=model).encode(text)
+
+
 def test_each_occurrence_of_a_word_is_cut_up_anew(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     names = {k: piece for piece, (k, _) in load_pieces(model).items()}
