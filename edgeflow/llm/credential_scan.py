@@ -1,6 +1,7 @@
 """Find credentials in text and drop false findings with a random forest.
 
-Candidates are long runs of key-like characters. Each is described by its length, how its
+Candidates are long runs of key-like characters, and values of any length that are assigned to a
+credential's name. Each is described by its length, how its
 characters follow each other, how much of it dictionary words cover, whether it is part of a path, and the words
 around it. A forest trained on labelled findings decides which are credentials.
 """
@@ -18,13 +19,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHORTEST = 16
 #: The forest is trained on at most this many findings of each label.
 TRAINING_FINDINGS = 5_000
 #: Dictionary words make up at least one in so many of all words, so there are no more than that.
 DICTIONARY_SHARE = 20_000
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
+_NAME = r"(?i)(?:token|secret|passw\w{0,20}|pwd|key|credentials?)[\"']?\s{0,9}[:=]\s{0,9}"
+_NAMED = re.compile(_NAME + r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"']*[^\s\"'.,;)]))")
 _KEYWORD = re.compile(r"(?i)token|secret|passw|api.?key|access.?key|credential|auth|private.?key")
 _ASSIGNED = re.compile(r"[:=]\s*[\"']?$")
 FOUND = "doc_id long, start int, stop int, finding string, near string, features array<double>"
@@ -46,15 +48,26 @@ def describe(text: str, start: int, stop: int, dictionary: frozenset[str]) -> li
     ]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where values behind a credential's name are, and long runs outside them."""
+    named = [m.span(m.lastindex) for m in _NAMED.finditer(text)]
+    spans, at = list(named), 0
+    for m in _CANDIDATE.finditer(text):
+        while at < len(named) and named[at][1] <= m.start():
+            at += 1
+        if at == len(named) or named[at][0] >= m.end():
+            spans.append(m.span())
+    return sorted(spans)
+
+
 def find_candidates(dictionary: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = frozenset(dictionary)
         for batch in batches:
             rows = [
-                (doc_id, *m.span(), m[0], text[max(0, m.start() - 40) : m.start()], describe(text, *m.span(), words))
+                (doc_id, start, stop, text[start:stop], text[max(0, start - 40) : start], describe(text, start, stop, words))
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-                for m in _CANDIDATE.finditer(text)
-                if any(map(str.isdigit, m[0]))
+                for start, stop in candidate_spans(text)
             ]
             if rows:
                 kinds = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.list_(pa.float64())]
@@ -71,9 +84,15 @@ def corpus_dictionary(docs: DataFrame) -> list[str]:
 
 
 def label_findings(candidates: DataFrame) -> DataFrame:
-    """First labels where nobody has reviewed findings yet: 1 if the value is assigned to a credential's name, else 0."""
-    assigned = F.col("near").rlike(r"(?i)(token|secret|passw\w*|key|credentials?)\s*[:=]\s*[\"']?$")
-    return candidates.withColumn("label", assigned.cast("int"))
+    """First labels where nobody has reviewed findings yet.
+
+    1 if the value is assigned to a credential's name and is no plain word; 0 for plain words,
+    lower-case paths, parts of addresses and rules of punctuation elsewhere; null where the context is unclear.
+    """
+    assigned = F.col("near").rlike(_NAME + "[\"']?$")
+    word = F.col("finding").rlike(r"^[A-Z]?[a-z]+([-_ ][A-Z]?[a-z]+)*$")
+    other = word | F.col("finding").rlike(r"^/?[a-z0-9_-]+(/[a-z0-9_-]+)+/?$|^[+/_=-]+$") | F.col("near").rlike(r"://\S*$")
+    return candidates.withColumn("label", F.when(assigned & ~word, 1).when(~assigned & other, 0))
 
 
 def train_filter(findings: DataFrame) -> Model | None:

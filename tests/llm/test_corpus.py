@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from edgeflow.llm import jobs, language_model, subwords
-from edgeflow.llm.credential_scan import scan_credentials
+from edgeflow.llm.credential_scan import label_findings, scan_credentials
 from edgeflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from edgeflow.llm.packing import best_fit, pack_texts
 from edgeflow.llm.personal_data import find_personal_data, pattern_spans, redact_personal_data
@@ -248,6 +248,21 @@ def test_credentials_are_told_from_long_words(spark):
     assert {r.finding for r in scan_credentials(documents(spark, [None, "", *texts])).collect()} == set(keys)
 
 
+def test_short_and_digit_free_credentials(spark):
+    # All keys and passwords are made up for the test.
+    draw = random.Random(6)
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"
+    keys = ["".join(draw.choices(letters, k=20)) for _ in range(20)]
+    short = ["".join(draw.choices(letters + "!#%", k=9)) + "!" for _ in range(20)]
+    texts = [f'{prose(20, k)} secret = "{key}" {prose(5, k)}' for k, key in enumerate(keys)]
+    texts += [f'{prose(20, k)} {{"password": "{value}"}} {prose(5, k)}' for k, value in enumerate(short)]
+    texts += [f"{prose(20, k)} see /usr/share/{VOCABULARY[k]}/{VOCABULARY[k + 1]}/page{k} now" for k in range(30)]
+    assert {r.finding for r in scan_credentials(documents(spark, texts)).collect()} == {*keys, *short}
+    rows = [(keys[0], "we found "), (short[0], '"token": "'), ("/usr/share/page1", "see "), ("never", "The secret: ")]
+    labels = label_findings(spark.createDataFrame(rows, "finding string, near string")).collect()
+    assert [r.label for r in labels] == [None, 1, 0, None]
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
