@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from edgeflow.llm.credential_scan import scan_credentials
 from edgeflow.llm.language_model import score_documents
+from edgeflow.llm.lexical_search import search_documents
 from edgeflow.llm.near_duplicates import near_duplicates
 from edgeflow.llm.packing import pack_texts
 from edgeflow.llm.personal_data import find_personal_data
@@ -80,3 +81,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence that each piece of each document goes to."""
     return pack_texts(_read(spark, data_dir, "documents"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest in words to each benchmark item, to find where benchmark texts leaked from."""
+    return search_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
