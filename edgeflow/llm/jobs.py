@@ -19,6 +19,7 @@ from edgeflow.llm.packing import pack_texts
 from edgeflow.llm.personal_data import find_personal_data
 from edgeflow.llm.quality import apply_policy, quality_ledger
 from edgeflow.llm.repeated_spans import without_repeated_spans
+from edgeflow.llm.set_join import similar_sets
 from edgeflow.llm.subwords import decode_documents, encode_documents
 from edgeflow.llm.url_trust import judge_pages
 from edgeflow.llm.vector_search import nearest_vectors
@@ -86,3 +87,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents closest in words to each benchmark item, to find where benchmark texts leaked from."""
     return search_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of documents that share at least 85 percent of their four-word runs."""
+    return similar_sets(_read(spark, data_dir, "documents"))
