@@ -19,9 +19,9 @@ from edgeflow.schemas import CONNECTION_LIST
 PAIR = ["connected_to", "connection_strength"]
 
 
-def rank_order() -> list[Column]:
+def rank_order() -> list[str]:
     """Lookup order: strength descending, then ``connected_to`` ascending."""
-    return [F.col("connection_strength").desc(), F.col("connected_to").asc()]
+    return ["-connection_strength", "connected_to"]
 
 
 DRAW_LIMIT = 30

@@ -44,6 +44,11 @@ def _once(df: DataFrame, keep: list[str], *fields: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
+def event_hour(timestamp: str = "timestamp") -> Column:
+    """Hours since 1970 of an event time in epoch milliseconds, rounded down before 1970 too."""
+    return F.expr(f"{timestamp} div 3600000 - if({timestamp} % 3600000 < 0, 1, 0)")
+
+
 def valid_edge() -> Column:
     """True for a parsed edge carrying both user ids."""
     return F.col("user_id_1").isNotNull() & F.col("user_id_2").isNotNull()

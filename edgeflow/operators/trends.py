@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeflow.operators.log import distinct_rows
@@ -23,14 +23,19 @@ def connection_strength_trend(log: DataFrame) -> DataFrame:
     )
 
 
+def tidy_language(column: str) -> Column:
+    """A language code without case or outer white space, with '-' for '_'; null if nothing is left."""
+    tidy = F.translate(F.lower(F.regexp_replace(column, r"(?U)^\s+|\s+$", "")), "_", "-")
+    return F.when(tidy != "", tidy)
+
+
 def audience_languages(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per user and language: who sends events to them, how many and how strongly, and the share of the audience.
 
     Languages are compared without case, outer white space, and with '_' as '-'; a missing one is 'unknown'.
     """
     audience = distinct_rows(log).where("source_user <> friend").groupBy("friend", "source_user").agg(F.sum("connection_strength").alias("strength"))
-    tidy = F.translate(F.lower(F.regexp_replace("language", r"(?U)^\s+|\s+$", "")), "_", "-")
-    spoken = profiles.select(F.col("user_id").alias("source_user"), F.when(tidy != "", tidy).alias("language"))
+    spoken = profiles.select(F.col("user_id").alias("source_user"), tidy_language("language").alias("language"))
     known = audience.join(spoken, "source_user", "left").groupBy(F.col("friend").alias("streamer_id"), F.coalesce("language", F.lit("unknown")).alias("language"))
     counted = known.agg(F.count("*").alias("viewers"), F.sum("strength").alias("total_strength"))
     return counted.withColumn("viewer_share", F.col("viewers") / F.sum("viewers").over(Window.partitionBy("streamer_id")))

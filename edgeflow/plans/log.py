@@ -15,7 +15,7 @@ from edgeflow.plans.common import connection_log
 from edgeflow.schemas import LOG_COLUMNS, LOG_PARTITION_COLUMNS
 from edgeflow.session import new_work_dir
 from edgeflow.sinks.log_table import write_log_batches
-from edgeflow.sources.tables import load_snapshots, read_external_table as open_external, table_path
+from edgeflow.sources.tables import load_snapshots, read_external_table as open_external, read_snapshot, table_path
 
 LOG_PARTITION_STATS_SQL = """
 SELECT stream_id, batch_id, CAST(count(*) AS BIGINT) AS row_count,
@@ -117,11 +117,15 @@ def read_external_table(
 
 
 def load_external_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cache the historical edges and user features once; describe both tables."""
-    suffix = uuid.uuid4().hex[:8]
-    tables = {
-        "history_edges": open_external(spark, table_path(data_dir, "history_edges"), f"history_edges_{suffix}"),
-        "user_profiles": open_external(spark, table_path(data_dir, "user_profiles"), f"user_profiles_{suffix}"),
-    }
+    """Cache the historical edges and user features once; describe both tables.
+
+    Later jobs get the cached copies from ``external_snapshot``.
+    """
+    tables = {name: external_snapshot(spark, data_dir, name) for name in ("history_edges", "user_profiles")}
     _, summary = load_snapshots(tables, print_schema_of="history_edges")
     return summary
+
+
+def external_snapshot(spark: SparkSession, data_dir: str, table: str, refresh: bool = False) -> DataFrame:
+    """The session's cached copy of ``history_edges`` or ``user_profiles``."""
+    return read_snapshot(spark, table_path(data_dir, table), table, refresh)

@@ -95,14 +95,18 @@ def encode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.encode_edges(parsed, ts_col="broker_ts")
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def quarantine_bad_messages(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None, passed: str | None = None
+) -> DataFrame:
     """Messages the ingest job cannot count, with a reason, kept in a quarantine table.
 
     The rejected rows are appended to ``quarantine`` (a fresh folder under the
-    checkpoint root when not given) and returned as read back from it; valid
-    messages pass on untouched through ``valid_messages``.
+    checkpoint root when not given) and returned as read back from it. Valid
+    messages pass on unchanged to the folder ``passed``, by default next to a fresh quarantine table.
     """
-    target = quarantine or f"{new_work_dir(spark, 'quarantine')}/messages"
+    root = new_work_dir(spark, "quarantine") if not (quarantine and passed) else ""
+    valid_messages(spark, data_dir).write.mode("append").parquet(passed or f"{root}/valid")
+    target = quarantine or f"{root}/messages"
     write_quarantine(M.quarantined(messages(spark, data_dir)), target)
     return spark.read.parquet(target)
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeflow.operators import network as N
+from edgeflow.operators import recommend as R
 from edgeflow.plans.common import connection_log
 from edgeflow.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 CIRCLE_COHESION_SQL = """
 WITH ids AS (SELECT source_user AS user_id FROM connection_log UNION SELECT friend FROM connection_log),
 e AS (SELECT source_user AS a, friend AS b FROM connection_log WHERE source_user <> friend
@@ -29,3 +34,15 @@ def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How influential each user is in the whole network."""
     checkpoint_root(spark)
     return N.user_influence(connection_log(spark, data_dir))
+
+
+def recommend_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users that each user is most likely to connect to next.
+
+    Logs how many withheld connections such lists recover, beside lists of random users.
+    The lists returned are learned from all connections.
+    """
+    known = connection_log(spark, data_dir)
+    report = R.recovered_share(known).first()
+    log.info("recommendations recover %s of %d withheld connections, random lists %s", report.recovered, report.withheld, report.at_random)
+    return R.recommend_connections(known)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeflow.schemas import LOG_COLUMNS, LOG_DDL, LOG_PARTITION_COLUMNS
-from edgeflow.session import checkpoint_root
+from edgeflow.session import checkpoint_root, shuffle_partitions
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -53,30 +53,27 @@ def create_log_table(spark: SparkSession, name: str, location: str | None = None
 ROWS_PER_FILE = 2_000_000
 
 
-def spread_for(rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Files (and writing tasks) for a batch of ``rows`` rows."""
-    return max(1, -(-rows // rows_per_file))
-
-
-def write_log_batches(deltas: DataFrame, name: str, location: str | None = None, spread: int = 1) -> None:
+def write_log_batches(deltas: DataFrame, name: str, location: str | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the batches present in ``deltas``, each replacing its own partition.
 
     Columns are matched by name: the frame is re-selected in the table's
     column order before the positional insert. Rows are clustered by partition
-    first, so each batch is written as one file; with ``spread`` above 1 (for
-    a batch known to be large, see ``spread_for``) each batch is split by a
-    hash of the pair over that many tasks and files.
+    first, so a batch is written as one file; a batch of more than ``rows_per_file``
+    rows is split by a hash of the pair over as many tasks and files as it needs.
     """
     spark = deltas.sparkSession
     create_log_table(spark, name, location)
     ordered = spark.table(name).columns
+    keys = [F.col(c) for c in LOG_PARTITION_COLUMNS]
+    sizes = deltas.groupBy(*LOG_PARTITION_COLUMNS).count().where(F.col("count") > rows_per_file)
+    large = sizes.select(*LOG_PARTITION_COLUMNS, F.ceil(F.col("count") / rows_per_file).cast("int").alias("_files"))
+    rows = deltas.select(*ordered)
+    # At most one batch in rows_per_file rows is large, so the list of them is small enough to broadcast.
+    files = F.coalesce("_files", F.lit(1))
+    split = F.pmod(F.xxhash64("source_user", "friend"), files)
     # An explicit partition count keeps the write spread over all cores even
     # when the rows are few and the batches many.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    keys = [F.col(c) for c in LOG_PARTITION_COLUMNS]
-    if spread > 1:
-        keys.append(F.pmod(F.xxhash64("source_user", "friend"), F.lit(spread)))
-    rows = deltas.select(*[F.col(c) for c in ordered]).repartition(max(n, spread), *keys)
+    rows = rows.join(F.broadcast(large), LOG_PARTITION_COLUMNS, "left").repartition(shuffle_partitions(spark), *keys, split).select(*ordered)
     view = f"_edgeflow_batches_{uuid.uuid4().hex}"
     rows.createOrReplaceTempView(view)
     try:
@@ -137,12 +134,12 @@ def repair_log(spark: SparkSession, name: str) -> int:
         F.count_distinct(*[c for c in LOG_COLUMNS if c not in LOG_PARTITION_COLUMNS]).alias("_distinct"),
     )
     replayed = per_batch.where(F.col("_rows") > F.col("_distinct"))
-    largest = replayed.agg(F.max("_distinct").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    if not largest.n:
+    rewritten = replayed.count()
+    if not rewritten:
         return 0
     fixed = log.join(replayed.select(*LOG_PARTITION_COLUMNS), LOG_PARTITION_COLUMNS, "left_semi").distinct()
-    write_log_batches(fixed.checkpoint(eager=True), name, spread=spread_for(int(largest.m)))
-    return int(largest.n)
+    write_log_batches(fixed.checkpoint(eager=True), name)
+    return rewritten
 
 
 # Characters a partition folder name writes as %XX (Hive-style path escaping).
@@ -213,5 +210,4 @@ def merge_history_into_log(history: DataFrame, name: str) -> None:
     """
     from edgeflow.operators.log import history_batch
 
-    batch = history_batch(history)
-    write_log_batches(batch, name, spread=spread_for(batch.count()))
+    write_log_batches(history_batch(history), name)

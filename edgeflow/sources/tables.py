@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,6 +156,27 @@ def load_snapshots(tables: dict[str, DataFrame], print_schema_of: str | None = N
     return cached, summary
 
 
+def snapshot_name(source: str, table: str) -> str:
+    """The session-wide name of the cached copy of an external table."""
+    return f"snapshot_{table}_{zlib.crc32(source.encode()):08x}"
+
+
+def read_snapshot(spark: SparkSession, source: str, table: str, refresh: bool = False) -> DataFrame:
+    """The cached copy of an external table, read from ``source`` on first use.
+
+    ``source`` is a JDBC URL or a file location. Later calls in the session return the same copy
+    without reading the store again. ``refresh`` drops it and reads the store anew.
+    """
+    name = snapshot_name(source, table)
+    if refresh and spark.catalog.tableExists(name):
+        spark.table(name).unpersist()
+        spark.catalog.dropTempView(name)
+    if not spark.catalog.tableExists(name):
+        whole = read_jdbc_table(spark, source, table) if source.startswith("jdbc:") else spark.read.parquet(source)
+        whole.persist().createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def list_tables(spark: SparkSession) -> list[str]:
     """Names of the catalog's tables, as a service lists them at start-up."""
     names = [t.name for t in spark.catalog.listTables()]

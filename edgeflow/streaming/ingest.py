@@ -130,13 +130,19 @@ def run_connection_stream(
 
 
 def _current_counts(spark: SparkSession, store: LogStore, stream_id: str | None) -> DataFrame:
-    """Counts of epochs and finished replays that no later replay has voided. Replays have negative epochs, in falling order."""
+    """Counts of epochs and finished replays that no later replay has voided. Replays have negative epochs, in falling order.
+
+    There is one entry per replay, so entries are broadcast. A join by stream would send all of a stream's rows to one task.
+    """
     counts = _read(spark, store.counts, COUNTS_SCHEMA)
     replays = _read(spark, store.replays, REPLAYS_SCHEMA).withColumnRenamed("stream_id", "replayed")
     if stream_id is not None:
         counts, replays = counts.where(F.col("stream_id") == stream_id), replays.where(F.col("replayed") == stream_id)
+    if replays.isEmpty():
+        return counts.where("epoch >= 0")
+    replays = F.broadcast(replays)
     finished = replays.select(F.col("replayed").alias("stream_id"), (-F.col("replay")).alias("epoch"))
-    counts = counts.where("epoch >= 0").unionByName(counts.where("epoch < 0").join(finished, ["stream_id", "epoch"], "left_semi"))
+    counts = counts.where("epoch >= 0").unionByName(counts.where("epoch < 0").join(F.broadcast(finished), ["stream_id", "epoch"], "left_semi"))
     earlier = F.when(F.col("epoch") < 0, -F.col("epoch") < F.col("replay")).otherwise(F.col("epoch") <= F.col("last_epoch"))
     return counts.join(
         replays, (F.col("stream_id") == F.col("replayed")) & (F.col("batch_id") >= F.col("from_batch")) & earlier, "left_anti"

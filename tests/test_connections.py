@@ -131,6 +131,15 @@ def test_positions_are_exact_with_an_extra_column_written_out(spark, tmp_path):
     from edgeflow.operators.ranking import rank_within
 
     frame = spark.range(400_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"), F.col("id").cast("string").alias("extra"))
-    rank_within(frame, ["g"], [F.desc("v")]).write.parquet(str(tmp_path / "ranked"))
+    rank_within(frame, ["g"], ["-v"]).write.parquet(str(tmp_path / "ranked"))
     found = spark.read.parquet(str(tmp_path / "ranked")).groupBy("g").agg(F.count("*"), F.count_distinct("position"), F.min("position"), F.max("position"))
     assert all(n == distinct == highest and lowest == 1 for _, n, distinct, lowest, highest in found.collect())
+
+
+def test_positions_stay_exact_when_other_columns_are_dropped(spark):
+    frame = spark.range(60_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"), F.repeat(F.lit("x"), 50).alias("extra"))
+    ranked = rank_within(frame, ["g"], ["-v"], partitions=7)
+    for kept in (ranked.drop("extra"), ranked.select("g", "position"), ranked):
+        found = kept.groupBy("g").agg(F.count_distinct("position").alias("n"), F.max("position").alias("top")).collect()
+        assert [(r.n, r.top) for r in found] == [(20_000, 20_000)] * 3
+    assert ranked.columns == ["g", "v", "extra", "position"]

@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import shutil
 import uuid
 
 import pytest
@@ -211,13 +212,12 @@ def test_partition_stats_flag_replays(spark):
 
 
 def test_large_batch_is_written_by_several_tasks(spark, tmp_path):
-    from edgeflow.sinks.log_table import spread_for
-
     name = f"t_{uuid.uuid4().hex[:8]}"
-    data = [(u, u + 1, 1, "history", 0) for u in range(200)]
-    write_log_batches(spark.createDataFrame(data, LOG_DDL), name, str(tmp_path / name), spread=spread_for(200, 50))
+    data = [(u, u + 1, 1, "history", 0) for u in range(200)] + [(u, u + 1, 1, "live", 1) for u in range(40)]
+    write_log_batches(spark.createDataFrame(data, LOG_DDL), name, str(tmp_path / name), rows_per_file=50)
     table = read_connections(spark, name)
-    assert 1 < table.select(F.input_file_name()).distinct().count() <= 4
+    files = {r.stream_id: r.n for r in table.select("stream_id", F.input_file_name()).distinct().groupBy("stream_id").agg(F.count("*").alias("n")).collect()}
+    assert 1 < files["history"] <= 4 and files["live"] == 1
     assert rows(table.select(*LOG_COLUMNS)) == sorted(data)
 
 
@@ -230,3 +230,48 @@ def test_snapshots_are_cached_and_described(spark, small_log):
     got = {r.table_name: (r.row_count, r.column_count) for r in summary.collect()}
     assert got == {"history_edges": (2, 3), "log": (len(SMALL_LOG), 5)}
     assert summary.where("table_name = 'history_edges'").first().schema == "user_id_1 bigint, user_id_2 bigint, source_file string"
+
+
+def test_snapshots_stay_reachable_and_can_be_refreshed(spark, data_root, tmp_path):
+    from edgeflow.plans.log import external_snapshot, load_external_snapshots
+    from edgeflow.sources.tables import read_snapshot
+
+    folder = f"{data_root}/sf0.001"
+    counts = {r.table_name: r.row_count for r in load_external_snapshots(spark, folder).collect()}
+    for name in ("history_edges", "user_profiles"):
+        kept = external_snapshot(spark, folder, name)
+        assert kept.is_cached or "InMemoryTableScan" in kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.count() == counts[name]
+    source = str(tmp_path / "users")
+    spark.range(3).write.parquet(source)
+    assert read_snapshot(spark, source, "users").count() == 3
+    # Another application adds a file.
+    spark.range(2).coalesce(1).write.parquet(str(tmp_path / "more"))
+    (part,) = glob.glob(f"{tmp_path}/more/*.parquet")
+    shutil.copy(part, source)
+    assert read_snapshot(spark, source, "users").count() == 3
+    assert read_snapshot(spark, source, "users", refresh=True).count() == 5
+
+
+def test_valid_messages_pass_on_unchanged_beside_the_quarantine(spark, data_root, tmp_path):
+    from edgeflow.plans.messages import quarantine_bad_messages
+
+    folder = f"{data_root}/sf0.001"
+    bad = quarantine_bad_messages(spark, folder, str(tmp_path / "bad"), str(tmp_path / "good"))
+    good, every = spark.read.parquet(str(tmp_path / "good")), spark.read.parquet(f"{folder}/edge_messages.parquet")
+    assert good.schema == every.schema and good.count() + bad.count() == every.count() and bad.count() > 0
+    assert good.exceptAll(every).isEmpty()
+
+
+def test_reading_the_log_spreads_one_stream_over_all_tasks(spark, topic, tmp_path):
+    store = _store(tmp_path)
+    I.run_connection_stream(_source(spark, topic), store, "s1", str(tmp_path / "ck"), trigger=None).awaitTermination()
+    for replayed in (False, True):
+        if replayed:
+            I.replay_windows(spark.read.schema(MESSAGE).parquet(topic), store, "s1", 0)
+        log = I.read_log(spark, store, "s1")
+        log.collect()
+        plan = log._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(stream_id" in plan and "source_user" in plan
+        assert not [line for line in plan.splitlines() if "hashpartitioning(stream_id" in line and "source_user" not in line]
+        assert _stream_answer(spark, store) == _batch_answer(spark, topic)

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from edgeflow.plans import graph, log, lookup, messages, network, trends
+from edgeflow.plans import graph, log, lookup, messages, network, streams, trends
 
 TABLES = ["edge_messages", "connection_log", "history_edges", "user_profiles", "lookup_requests", "seed_sets", "property_filters"]
 
@@ -29,6 +29,8 @@ JOBS = [
     (graph, "filter_edge_nodes"), (graph, "filter_edge_nodes_falsy"), (graph, "filtered_subgraph"),
     (log, "log_partition_stats"), (log, "connection_totals"), (log, "write_connection_batches"),
     (log, "read_external_table"), (log, "load_external_snapshots"), (log, "mutual_connections"),
+    (graph, "selection_reach"), (graph, "selection_subgraph"),
+    (streams, "stored_connections"), (streams, "stream_lookup_answers"), (streams, "stream_activity_levels"),
     (trends, "connection_strength_trend"), (trends, "follow_activity"), (network, "circle_cohesion"),
 ]
 
