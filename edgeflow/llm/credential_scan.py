@@ -29,21 +29,28 @@ _NAME = r"(?i)(?:token|secret|passw\w{0,20}|pwd|key|credentials?)[\"']?\s{0,9}[:
 _NAMED = re.compile(_NAME + r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"']*[^\s\"'.,;)]))")
 _KEYWORD = re.compile(r"(?i)token|secret|passw|api.?key|access.?key|credential|auth|private.?key")
 _ASSIGNED = re.compile(r"[:=]\s*[\"']?$")
+#: What stands in for a value: empty words, one repeated character, and references to variables.
+PLACEHOLDER = (
+    r"(?i)^(null|none|nil|undefined|true|false|todo|tbd|change.?me|example|placeholder|redacted|passw(or)?d|secret|token|(.)\3*|your[-_ ].*)$"
+    r"|^(\$\{?\w+\}?|%\w+%|<[^>]*>|\{.*\})$|^(os\.environ|process\.env|env)\b|\w\($"
+)
+#: The first features describe the value alone, the others what stands around it.
+OF_VALUE = 6
 FOUND = "doc_id long, start int, stop int, finding string, near string, features array<double>"
 
 
 def describe(text: str, start: int, stop: int, dictionary: frozenset[str]) -> list[float]:
     """The forest's view of one candidate."""
     value, before, after = text[start:stop], text[max(0, start - 40) : start], text[stop : stop + 20]
-    kinds = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value[:4096]])
-    _, counts = np.unique(list(value[:4096]), return_counts=True)
+    kinds = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value])
+    _, counts = np.unique(list(value), return_counts=True)
     share = counts / counts.sum()
-    lower, covered, at = value[:4096].lower(), 0, 0
+    lower, covered, at = value.lower(), 0, 0
     while at < len(lower):
         size = next((n for n in range(10, 3, -1) if lower[at : at + n] in dictionary and at + n <= len(lower)), 0)
         covered, at = covered + size, at + max(size, 1)
     return [
-        float(len(value)), float((kinds[1:] != kinds[:-1]).mean()), float((kinds == 0).mean()), float(-(share * np.log2(share)).sum()), covered / len(lower),
+        float(len(value)), float((kinds[1:] != kinds[:-1]).sum() / max(1, len(kinds) - 1)), float((kinds == 0).mean()), float(-(share * np.log2(share)).sum()), covered / len(lower),
         float(value.count("/")), float("://" in before or before.endswith((".", "/", "@"))), float(bool(_KEYWORD.search(before))), float(bool(_ASSIGNED.search(before))), float(after[:1] in ("\"", "'")),
     ]
 
@@ -86,13 +93,16 @@ def corpus_dictionary(docs: DataFrame) -> list[str]:
 def label_findings(candidates: DataFrame) -> DataFrame:
     """First labels where nobody has reviewed findings yet.
 
-    1 if the value is assigned to a credential's name and is no plain word; 0 for plain words,
-    lower-case paths, parts of addresses and rules of punctuation elsewhere; null where the context is unclear.
+    1 if the value is assigned to a credential's name and is no plain word, or if letters and digits
+    alternate throughout a long one; 0 for placeholders, and elsewhere for plain words, numbers,
+    lower-case paths, parts of addresses and rules of punctuation; null where the context is unclear.
     """
-    assigned = F.col("near").rlike(_NAME + "[\"']?$")
-    word = F.col("finding").rlike(r"^[A-Z]?[a-z]+([-_ ][A-Z]?[a-z]+)*$")
-    other = word | F.col("finding").rlike(r"^/?[a-z0-9_-]+(/[a-z0-9_-]+)+/?$|^[+/_=-]+$") | F.col("near").rlike(r"://\S*$")
-    return candidates.withColumn("label", F.when(assigned & ~word, 1).when(~assigned & other, 0))
+    assigned, value = F.col("near").rlike(_NAME + "[\"']?$"), F.col("finding")
+    word = value.rlike(r"^[A-Z]?[a-z]+([-_ ][A-Z]?[a-z]+)*$")
+    other = word | value.rlike(r"^/?[a-z0-9_-]+(/[a-z0-9_-]+)+/?$|^[+/_=-]+$|^[0-9-]+$") | F.col("near").rlike(r"://\S*$")
+    mixed = value.rlike(r"^(?=.{32})([A-Za-z]{0,12}[0-9]{1,12}){5,}[A-Za-z]{0,12}$") & value.rlike("[A-Za-z].*[0-9].*[A-Za-z].*[0-9].*[A-Za-z]")
+    label = F.when(value.rlike(PLACEHOLDER), 0).when(assigned & ~word, 1).when(~assigned & other, 0).when(mixed, 1)
+    return candidates.withColumn("label", label)
 
 
 def train_filter(findings: DataFrame) -> Model | None:
@@ -107,13 +117,16 @@ def train_filter(findings: DataFrame) -> Model | None:
 def scan_credentials(docs: DataFrame, findings: DataFrame | None = None, least: float = 0.5) -> DataFrame:
     """Credentials in docs (doc_id, text): doc_id, start, stop (characters), finding and probability of at least `least`.
 
-    findings holds reviewed candidates (features, label); without it, label_findings
-    gives first labels. If only one label occurs, nothing can be told apart and the labels themselves decide.
+    findings holds reviewed candidates (features, label). Without it, label_findings
+    gives first labels. As those follow from what stands around a value, the forest then sees the value alone,
+    and so finds credentials without a name too. Placeholders are never reported. If only one label occurs, nothing can be told apart and the labels themselves decide.
     Null texts have no findings.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     candidates = label_findings(texts.mapInArrow(find_candidates(corpus_dictionary(texts)), FOUND)).checkpoint()
-    model = train_filter(candidates if findings is None else findings)
+    if findings is None:
+        findings = candidates = candidates.withColumn("features", F.slice("features", 1, OF_VALUE))
+    model = train_filter(findings)
     if model is None:
         judged = candidates.withColumn("probability", F.col("label").cast("double"))
     else:
@@ -121,4 +134,4 @@ def scan_credentials(docs: DataFrame, findings: DataFrame | None = None, least:
 
         scored = model.transform(candidates.drop("label").withColumn("features", array_to_vector("features")))
         judged = scored.withColumn("probability", vector_to_array("probability")[1])
-    return judged.where(F.col("probability") >= least).select("doc_id", "start", "stop", "finding", "probability")
+    return judged.where((F.col("probability") >= least) & ~F.col("finding").rlike(PLACEHOLDER)).select("doc_id", "start", "stop", "finding", "probability")

@@ -3,6 +3,10 @@
 A neighbour graph over a sample of vectors is cut into balanced parts that keep
 neighbours together. A softmax classifier learns the part of a vector and then
 places every vector and routes each query to its most probable parts, where scores are exact.
+
+Parts are visited in rounds, each with four times as many as all before. A query takes its k-th best
+score along, and later rounds hand on only rows that reach it. So the rows handed on for a query
+grow with the logarithm of the parts it visits.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 #: The classifier and the neighbour graph are fitted on at most this many vectors.
 SAMPLE = 8_000
 PART_SIZE, MOST_PARTS, BLOCK = 1_000, 256, 4_096
-GRAPH_NEIGHBOURS, SAMPLE_RECALL = 10, 0.98
+GRAPH_NEIGHBOURS, SAMPLE_RECALL, WIDENING = 10, 0.94, 4
 
 
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -88,27 +92,33 @@ def _probes(vectors: np.ndarray, weights: np.ndarray, k: int) -> int:
 
 
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k best rows for each query; equal vectors get equal scores, so ties are true ties."""
-    found = []
+    """The k best rows for each query that reach its bound; equal vectors get equal scores, so ties are true ties."""
+    found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
     if len(queries) and len(rows):
         vectors, ids = np.stack(rows.vector.to_numpy()), rows.vec_id.to_numpy()
-        for query_id, query in zip(queries.query_id.tolist(), queries.vector, strict=True):
-            rough = vectors @ query
-            rough[ids == query_id] = -np.inf
-            least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-            near = np.flatnonzero((rough >= least - 1e-9 * max(1.0, abs(least) if np.isfinite(least) else 1.0)) & (rough > -np.inf))
-            score = (vectors[near] * query).sum(axis=1)
-            order = np.lexsort((ids[near], -score))[:k]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][order], "score": score[order]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+        for at in range(0, len(queries), 256):
+            some = queries.iloc[at : at + 256]
+            asked, names, bound = np.stack(some.vector.to_numpy()), some.query_id.to_numpy(), some.bound.to_numpy()
+            rough = asked @ vectors.T
+            rough[names[:, None] == ids] = -np.inf
+            least = np.partition(rough, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(some), -np.inf)
+            least = np.maximum(least, bound)
+            slack = 1e-9 * np.maximum(1.0, np.abs(np.where(np.isfinite(least), least, 0.0)))
+            query, near = np.nonzero((rough >= (least - slack)[:, None]) & (rough > -np.inf))
+            score = (vectors[near] * asked[query]).sum(axis=1)
+            order = np.lexsort((ids[near], -score, query))
+            kept = order[(np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k) & (score[order] >= bound[query[order]])]
+            found.append(pd.DataFrame({"query_id": names[query[kept]], "vec_id": ids[near[kept]], "score": score[kept]}))
+    return pd.concat([x for x in found if len(x)] or found)
+
+
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, part_size: int = PART_SIZE) -> DataFrame:
     """The k rows of vectors with the largest inner product for each query, other than itself.
 
     Both hold vec_id and embedding. Returns query_id, rank (from 1, ties to the smaller vec_id),
     vec_id and score. Vectors that are null, zero, or hold a null or non-finite
-    component take no part. Of equal vectors, only the k + 1 smallest ids can be among
+    component take no part, nor do those whose length is not the most common one. Parts hold about
+    `part_size` vectors; with a single part, the search is exact. Of equal vectors, only the k + 1 smallest ids can be among
     the best, so the others are set aside before the search.
     """
 
@@ -117,13 +127,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
         return rows.where(finite & F.exists("vector", lambda x: x != 0))
 
+    length = usable(vectors).agg(F.mode(F.size("vector"), True)).first()[0] or 0
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    rows = usable(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy").checkpoint()
+    rows = usable(vectors).where(F.size("vector") == length).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy").checkpoint()
     total = rows.count()
     share = max(1, -(-total // SAMPLE))
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(share)) == 0).limit(SAMPLE).select("vector").toPandas()
     known = np.stack(sample.vector.to_numpy()) if len(sample) else np.zeros((0, 1))
-    parts = int(min(MOST_PARTS, total // PART_SIZE, len(known) // 40))
+    parts = int(min(MOST_PARTS, total // part_size, len(known) // 40))
     if parts > 1:
         weights = fit_router(known, balanced_parts(known, neighbour_graph(known, GRAPH_NEIGHBOURS), parts), parts)
         probes = _probes(known, weights, k)
@@ -137,14 +148,33 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
 
         return parts_of
 
-    placed = rows.withColumn("part", routed(1)("vector")[0])
-    asked = usable(queries).select(F.col("vec_id").alias("query_id"), "vector", F.explode(routed(probes)("vector")).alias("part"))
+    placed = rows.withColumn("part", routed(1)("vector")[0]).checkpoint()
+    asked = usable(queries).where(F.size("vector") == length)
+    asked = asked.select(F.col("vec_id").alias("query_id"), "vector", F.posexplode(routed(probes)("vector")).alias("turn", "part")).checkpoint()
     blocks = placed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    askers = asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("askers"))
-    sizes = F.broadcast(blocks.join(askers, "part"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best, low, high = None, 0, 1
+    while best is None or low < probes:
+        now = asked.where(F.col("turn").between(low, high - 1))
+        if best is None:
+            now = now.withColumn("bound", F.lit(float("-inf")))
+        else:
+            bounds = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+            now = now.join(bounds, "query_id", "left").fillna(float("-inf"), ["bound"])
+        found = _visit(now, placed, blocks, k)
+        every = found if best is None else found.unionByName(best.drop("rank"))
+        best = every.withColumn("rank", place).where(F.col("rank") <= k).checkpoint()
+        low, high = high, high * WIDENING
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _visit(asked: DataFrame, placed: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """Search the part named in each row of asked; large parts and crowds of queries are split over several tasks."""
+    # Both tables of sizes have a row per part, of which there are at most MOST_PARTS.
+    sizes = F.broadcast(blocks.join(asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("askers")), "part"))
     keys = ["part", "block", "asker"]
-    split_rows = placed.join(sizes, "part").select("vec_id", "vector", "part", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("askers") - 1)).alias("asker"))
-    split_asked = asked.join(sizes, "part").select("query_id", "vector", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.pmod(F.xxhash64("query_id"), "askers").cast("int").alias("asker"))
-    found = split_asked.groupBy(*keys).cogroup(split_rows.groupBy(*keys)).applyInPandas(lambda a, b: _best(a, b, k), "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    rows = placed.join(sizes, "part").select("vec_id", "vector", "part", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("askers") - 1)).alias("asker"))
+    queries = asked.join(sizes, "part").select(
+        "query_id", "vector", "bound", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.pmod(F.xxhash64("query_id"), "askers").cast("int").alias("asker")
+    )
+    return queries.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(lambda a, b: _best(a, b, k), "query_id long, vec_id long, score double")

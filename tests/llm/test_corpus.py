@@ -135,6 +135,23 @@ def test_nearest_vectors_with_ties_and_unusable_rows(spark):
         assert ids == sorted((k for k in usable if k != query), key=lambda k, q=query: (-(usable[k] * usable[q]).sum(), k))[:20]
 
 
+def test_routed_search_finds_nearly_all_neighbours(spark):
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(30, 16))
+    vectors = centres[draw.integers(30, size=4_000)] + 0.7 * draw.normal(size=(4_000, 16))
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(5_000, [1.0] * 3)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for row in nearest_vectors(frame, frame.where("vec_id % 20 = 0"), part_size=200).collect():
+        assert math.isclose(row.score, float(vectors[row.query_id] @ vectors[row.vec_id]), abs_tol=1e-9)
+        found.setdefault(row.query_id, {})[row.rank] = row.vec_id
+    assert set(found) == set(range(0, 4_000, 20)) and all(set(x) == set(range(1, 21)) for x in found.values())
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(200), np.arange(0, 4_000, 20)] = -np.inf
+    near = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(set(near[k].tolist()) & set(found[20 * k].values())) / 20 for k in range(200)]) >= 0.9
+
+
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
 def test_subwords_decode_exactly(spark, texts, dropout):
     from sentencepiece import SentencePieceProcessor
@@ -263,6 +280,21 @@ def test_short_and_digit_free_credentials(spark):
     assert [r.label for r in labels] == [None, 1, 0, None]
 
 
+def test_bare_keys_are_found_and_placeholders_are_not(spark):
+    # All keys are made up for the test.
+    draw = random.Random(8)
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+    keys = ["".join(draw.choices(letters, k=40)) for _ in range(60)]
+    stand_ins = ["null", "None", "changeme", "$PASSWORD", "xxxxxxxx", "<token>", "os.environ"]
+    texts = [f"{prose(20, k)} {key} {prose(5, k)}" for k, key in enumerate(keys)]
+    texts += [f"{prose(20, k)} password: {stand_ins[k % 7]} {prose(5, k)}" for k in range(60)]
+    texts += [f"{prose(9, k)} see {VOCABULARY[k]}{VOCABULARY[k + 1]}{VOCABULARY[k + 2]}abcdefgh" for k in range(40)]
+    texts += ["the key: 5 is here", "key: x", 'token = "' + "ab1" * 3_000 + '"']
+    found = {r.finding for r in scan_credentials(documents(spark, texts)).collect()}
+    assert len(found & set(keys)) >= 57
+    assert not found & {*stand_ins, "x"} and not {f for f in found if f.endswith("abcdefgh")}
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
