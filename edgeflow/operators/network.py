@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeflow.operators.log import distinct_rows
@@ -64,3 +64,27 @@ def user_influence(log: DataFrame) -> DataFrame:
         scores = summed.select("user_id", "sends", "before", (DAMPING * F.col("received") + (1 - DAMPING * active) / count).alias("score")).checkpoint()
         change, active = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")), F.coalesce(F.sum(F.when(F.col("sends"), F.col("score"))), F.lit(0.0))).first()
     return scores.select("user_id", "score")
+
+
+def core_groups(log: DataFrame) -> DataFrame:
+    """How deep each user sits in the network: the largest k for which they belong to a group who all have k neighbours in it.
+
+    Everybody starts at their number of neighbours and drops to the largest k for which k neighbours
+    still stand at k or more, until nobody drops. A hub's neighbours are first counted by level, so
+    no task holds them one by one. Users whom only self-loops name have core 0.
+    """
+    a, b = F.col("source_user"), F.col("friend")
+    pairs = log.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    ends = F.array(F.struct(F.col("a").alias("user_id"), F.col("b").alias("other")), F.struct(F.col("b").alias("user_id"), F.col("a").alias("other")))
+    links = pairs.select(F.inline(ends)).checkpoint()
+    cores = links.groupBy("user_id").agg(F.count("*").alias("core")).checkpoint()
+    dropped = 1
+    while dropped:
+        levels = links.join(cores.select(F.col("user_id").alias("other"), F.col("core").alias("level")), "other").groupBy("user_id", "level").count()
+        above = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("level")))
+        reached = levels.select("user_id", F.least("level", above).alias("reached")).groupBy("user_id").agg(F.max("reached").alias("reached"))
+        cores = cores.join(reached, "user_id").select("user_id", F.least("core", "reached").alias("core"), (F.col("reached") < F.col("core")).alias("drops")).checkpoint()
+        dropped = cores.where("drops").count()
+        cores = cores.drop("drops")
+    everyone = log.select(F.explode(F.array(a, b)).alias("user_id")).distinct()
+    return everyone.join(cores, "user_id", "left").select("user_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"))

@@ -36,6 +36,12 @@ def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.user_influence(connection_log(spark, data_dir))
 
 
+def core_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each user sits inside the tightly linked core of the network."""
+    checkpoint_root(spark)
+    return N.core_groups(connection_log(spark, data_dir))
+
+
 def recommend_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users that each user is most likely to connect to next.
 

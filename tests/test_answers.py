@@ -1,6 +1,8 @@
 """Stored answers: lookups that read little, micro-batches that run again, restarts and folding."""
 
+import datetime as dt
 import glob
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,16 +12,20 @@ from conftest import SMALL_LOG, rows
 from edgeflow.operators.connections import connections_for, get_connections
 from edgeflow.operators.deltas import message_deltas
 from edgeflow.schemas import LOG_DDL, MESSAGE
+from edgeflow.plans.streams import stream_viewing_sessions
 from edgeflow.sources.stream import read_edge_stream
 from edgeflow.streaming.answers import AnswerTable, run_answer_stream
+from edgeflow.streaming.sessions import SessionKeeper, viewing_sessions
 
 
 @pytest.fixture
 def topic(spark, data_root, tmp_path):
-    """The sample messages in three files, so that a stream takes them in three micro-batches."""
+    """The sample messages in three files by arrival, so that a stream takes them in three micro-batches."""
     folder = str(tmp_path / "topic")
     messages = spark.read.parquet(f"{data_root}/sf0.001/edge_messages.parquet")
-    messages.repartition(3, "partition_id", "msg_offset").write.parquet(folder)
+    messages.repartitionByRange(3, "broker_ts").write.parquet(folder)
+    for k, name in enumerate(sorted(glob.glob(f"{folder}/*.parquet"))):
+        os.utime(name, (1_700_000_000 + k, 1_700_000_000 + k))
     return folder
 
 
@@ -76,3 +82,36 @@ def test_one_lookup_reads_a_small_share_of_the_table(spark, tmp_path):
             held += group.num_rows
             touched += group.num_rows if stats.min <= user <= stats.max else 0
     assert 0 < touched <= held / 3
+
+
+def test_sessions_close_and_survive_a_second_attempt(spark, tmp_path):
+    """Made-up events of two users over 20 days: a late event joins two sessions, an earlier session is closed and forgotten."""
+    day, minute = 24 * 3_600_000, 60_000
+
+    def batch(events):
+        rows = []
+        for k, (user, streamer, at, late) in enumerate(events):
+            value = f'{{"user_id_1":{user},"user_id_2":{streamer},"timestamp":{at}}}'
+            rows.append(("user-edges", 0, k, dt.datetime.fromtimestamp((at + late) / 1000, dt.UTC), None, bytearray(value.encode())))
+        return spark.createDataFrame(rows, MESSAGE)
+
+    batches = [
+        [(1, 7, day, 0), (1, 8, day + 29 * minute, 0), (1, 7, day + 80 * minute, 0), (1, 7, day, 5)],
+        [(1, 9, day + 55 * minute, 2 * day), (2, 7, 3 * day, day)],
+        [(1, 7, 20 * day, 0), (1, 7, 10 * day, 9 * day)],
+        [(1, 7, 20 * day + 30 * minute, 0)],
+    ]
+    keeper = SessionKeeper(str(tmp_path / "sessions"), 1)
+    for epoch, events in enumerate(batches):
+        keeper(batch(events), epoch)
+        keeper(batch(events), epoch)
+    found = viewing_sessions(spark, keeper.root).select("user_id", F.unix_millis("session_start").alias("start"), F.unix_millis("session_end").alias("stop"), "events", "streamers")
+    assert rows(found) == [
+        (1, day, day + 80 * minute, 4, 3), (1, 20 * day, 20 * day, 1, 1), (1, 20 * day + 30 * minute, 20 * day + 30 * minute, 1, 1), (2, 3 * day, 3 * day, 1, 1),
+    ]
+    assert spark.read.parquet(f"{keeper.root}/open/epoch=3").where("partition_id is null").count() == 2
+
+
+def test_sessions_are_the_same_over_several_micro_batches(spark, data_root, topic):
+    folder = f"{data_root}/sf0.001"
+    assert rows(stream_viewing_sessions(spark, folder, topic)) == rows(stream_viewing_sessions(spark, folder))

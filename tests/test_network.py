@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from conftest import rows
-from edgeflow.operators.network import circle_cohesion, user_influence
+from edgeflow.operators.network import circle_cohesion, core_groups, user_influence
 from edgeflow.schemas import LOG_DDL, MESSAGE
 from edgeflow.streaming.activity import hourly_activity, run_activity_stream
 
@@ -65,3 +65,21 @@ def test_activity_counts_retries_once_across_restarts(spark, tmp_path):
     # Made-up malformed messages: no timestamp, a quoted one, and no JSON.
     deliver((1, 2, hour), (1, 2, 2 * hour - 1), (4, 2, 0), '{"user_id_1":1,"user_id_2":2}', '{"user_id_1":1,"user_id_2":2,"timestamp":"5"}', "{")
     assert rows(hourly_activity(spark, output), "event_hour", "streamer_id", "events", "viewers") == [(-1, 5, 1, 1), (0, 2, 1, 1), (1, 2, 4, 2)]
+
+
+def test_cores_match_repeated_peeling(spark, data_root):
+    made = [(1, 2), (2, 3), (3, 1), (3, 4), (9, 9), (0, 1)] + [(50, k) for k in range(100, 180)] + [(k, k + 1) for k in range(100, 108)]
+    frames = [spark.createDataFrame([(a, b, 1, "s", 0) for a, b in made], LOG_DDL), spark.read.parquet(f"{data_root}/sf0.001/connection_log.parquet")]
+    for log in frames:
+        near = {}
+        for r in log.collect():
+            near.setdefault(r.source_user, set()).add(r.friend)
+            near.setdefault(r.friend, set()).add(r.source_user)
+        near = {user: others - {user} for user, others in near.items()}
+        core, left, k = {}, dict(near), 0
+        while left:
+            weak = [user for user in left if len(left[user] & left.keys()) <= k]
+            core |= dict.fromkeys(weak, k)
+            left = {user: near[user] for user in left if user not in weak}
+            k += not weak
+        assert {r.user_id: r.core for r in core_groups(log).collect()} == core

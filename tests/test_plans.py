@@ -30,7 +30,7 @@ JOBS = [
     (log, "log_partition_stats"), (log, "connection_totals"), (log, "write_connection_batches"),
     (log, "read_external_table"), (log, "load_external_snapshots"), (log, "mutual_connections"),
     (graph, "selection_reach"), (graph, "selection_subgraph"),
-    (streams, "stored_connections"), (streams, "stream_lookup_answers"), (streams, "stream_activity_levels"),
+    (streams, "stored_connections"), (streams, "stream_lookup_answers"), (streams, "stream_activity_levels"), (streams, "stream_viewing_sessions"),
     (trends, "connection_strength_trend"), (trends, "follow_activity"), (network, "circle_cohesion"),
 ]
 
