@@ -10,9 +10,8 @@
 4. Full sets are compared inside each loose cluster, and only confirmed links count.
 
 With 25 bands of 5 minima, a pair exactly at similarity 0.8 is missed about once in
-20,000 times, one at 0.85 once in 2 million. Buckets and clusters above BLOCK
-members are split into blocks and every pair of blocks is compared in its own group,
-so no task holds a large group. Only a spanning set of links is written, never all pairs.
+20,000 times, one at 0.85 once in 2 million. Buckets and clusters of any size are compared in
+blocks; see grouped_links. Only a spanning set of links is written, never all pairs.
 """
 
 from __future__ import annotations
@@ -24,12 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeflow.llm.components import connected_components
+from edgeflow.llm.grouped_links import linked_components, stored
+from edgeflow.llm.set_join import do_link
 from edgeflow.llm.words import distinct_runs, mix, slices, split_words
 
 HASHES, BANDS, ROWS, LOW_BITS = 128, 25, 5, 4
-BLOCK = 512
-MOST_SPLIT_BUCKETS = 1_000_000
 #: Standard deviations below the threshold at which an estimated pair is still checked in full.
 MARGIN = 4.5
 
@@ -106,118 +104,30 @@ def shingle_sets(words_per_shingle: int) -> Callable[[Iterator[pa.RecordBatch]],
     return build
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Runs of two or more rows with equal keys, from batches sorted by them."""
-    held: list[pa.RecordBatch] = []
-
-    def whole() -> Iterator[pa.Table]:
-        if sum(len(x) for x in held) > 1:
-            yield pa.Table.from_batches(held)
-
-    for batch in batches:
-        if not len(batch):
-            continue
-        columns = [batch[k].to_numpy() for k in keys]
-        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-        edges = [0, *cuts.tolist(), len(batch)]
-        if held and any(held[-1][k][-1].as_py() != batch[k][0].as_py() for k in keys):
-            yield from whole()
-            held = []
-        for low, high in zip(edges[:-1], edges[1:], strict=True):
-            if low:
-                yield from whole()
-                held = []
-            held.append(batch.slice(low, high - low))
-    yield from whole()
-
-
-def _trees(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Walk a group from member to linked member; each is compared only with those not reached yet."""
-    waiting = np.arange(len(ids))
-    while len(waiting):
-        root, waiting = waiting[0], waiting[1:]
-        front = [root]
-        while front and len(waiting):
-            found = linked(front.pop(), waiting)
-            for member in waiting[found]:
-                yield int(ids[root]), int(ids[member])
-                front.append(member)
-            waiting = waiting[~found]
-
-
-def _signatures(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table["packed"].to_pylist()), np.uint64).reshape(len(table), -1)
-
-
-def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*pairs, strict=True)
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-
-def _batched(pairs: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for pair in pairs:
-        held.append(pair)
-        if len(held) == 10_000:
-            yield _links(held)
-            held = []
-    if held:
-        yield _links(held)
-
-
-def candidate_links(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        for table in _groups(batches, ["cluster", "low", "high"]):
-            packed = _signatures(table)
-            yield from _trees(table["doc_id"].to_numpy(), lambda k, rest, packed=packed: estimated_similarity(packed[k], packed[rest]) >= least)
-
-    return lambda batches: _batched(pairs(batches))
-
-
-def confirmed_links(percent: int, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        for table in _groups(batches, ["cluster", "low", "high"]):
-            packed = _signatures(table)
-            sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-
-            def linked(k: int, rest: np.ndarray, packed=packed, sets=sets) -> np.ndarray:
-                found = estimated_similarity(packed[k], packed[rest]) >= least
-                for at in np.flatnonzero(found):
-                    other = sets[rest[at]]
-                    if 100 * min(len(other), len(sets[k])) < percent * max(len(other), len(sets[k])):
-                        found[at] = False
-                        continue
-                    places = np.searchsorted(sets[k], other)
-                    places[places == len(sets[k])] = 0
-                    common = int((sets[k][places] == other).sum())
-                    found[at] = 100 * common >= percent * (len(other) + len(sets[k]) - common)
-                return found
-
-            yield from _trees(table["doc_id"].to_numpy(), linked)
-
-    return lambda batches: _batched(pairs(batches))
-
-
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Add low and high: the pair of blocks a row takes part in. Groups of up to BLOCK members have one block.
-
-    Larger groups are looked up in a broadcast table. A group is listed only if it holds
-    more than one in MOST_SPLIT_BUCKETS of all rows, so the table cannot exceed that many rows.
-    """
-    sizes = members.groupBy("cluster").count()
-    total = members.count()
-    large = sizes.where(F.col("count") > max(BLOCK, total // MOST_SPLIT_BUCKETS)).select("cluster", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id", "cluster"), F.coalesce("blocks", F.lit(1))).cast("int")
-    return (
-        members.join(F.broadcast(large), "cluster", "left")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
-        .withColumn("low", F.least("own", "other"))
-        .withColumn("high", F.greatest("own", "other"))
-        .drop("own", "other", "blocks")
-        .repartition("cluster", "low", "high")
-        .sortWithinPartitions("cluster", "low", "high", "doc_id")
-    )
+def alike_signatures(least: float) -> Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """Whether the estimated similarity of two rows is at least `least`."""
+
+    def matcher(batch: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        packed = np.frombuffer(b"".join(batch["packed"].to_pylist()), np.uint64).reshape(len(batch), -1)
+        return lambda one, two: estimated_similarity(packed[one], packed[two]) >= least
+
+    return matcher
+
+
+def alike_sets(percent: int, least: float) -> Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """Whether two full sets share enough shingles, asked only where the estimate allows it."""
+
+    def matcher(batch: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        estimated, confirmed = alike_signatures(least)(batch), do_link(percent)(batch)
+
+        def alike(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+            fits = estimated(one, two)
+            fits[fits] = confirmed(one[fits], two[fits])
+            return fits
+
+        return alike
+
+    return matcher
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, words_per_shingle: int = 5) -> DataFrame:
@@ -230,21 +140,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words_per_shingle: int =
     as often as given. Rows without a doc_id are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    signed = texts.mapInArrow(sign_documents(words_per_shingle), SIGNATURES).checkpoint()
-    classes = (
-        signed.groupBy("set_key", "set_check")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("packed").alias("packed"))
-        .checkpoint()
-    )
+    signed = stored(texts.mapInArrow(sign_documents(words_per_shingle), SIGNATURES))
+    classes = stored(signed.groupBy("set_key", "set_check").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("packed").alias("packed")))
     share = percent / 100
     least = share - MARGIN * (share * (1 - share) / HASHES) ** 0.5 / (1 - 0.5**LOW_BITS)
     banded = classes.select("doc_id", "packed", F.explode("bands").alias("cluster"))
-    loose = connected_components(_in_blocks(banded).mapInArrow(candidate_links(least), "a long, b long"))
+    loose = linked_components(banded, alike_signatures(least))
     clustered = loose.unionByName(loose.select(F.col("component").alias("node"), "component").distinct()).withColumnRenamed("component", "cluster")
     members = classes.select("doc_id", "packed").join(clustered.withColumnRenamed("node", "doc_id"), "doc_id")
     sets = texts.dropDuplicates(["doc_id"]).join(members, "doc_id").select("doc_id", "text", "cluster", "packed")
-    sets = sets.mapInArrow(shingle_sets(words_per_shingle), "doc_id long, cluster long, packed binary, shingles binary").checkpoint()
-    confirmed = connected_components(_in_blocks(sets).mapInArrow(confirmed_links(percent, least), "a long, b long"))
+    sets = sets.mapInArrow(shingle_sets(words_per_shingle), "doc_id long, cluster long, packed binary, shingles binary")
+    confirmed = linked_components(stored(sets), alike_sets(percent, least))
     named = classes.select("set_key", "set_check", "doc_id").join(confirmed.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     named = named.select("set_key", "set_check", F.coalesce("component", "doc_id").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_key", "set_check").join(named, ["set_key", "set_check"]).select(

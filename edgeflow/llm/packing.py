@@ -85,7 +85,8 @@ def pack_documents(docs: DataFrame, length: Column, cluster: Column, capacity: i
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("source").cast("string")).alias("source_key"), F.col("source").isNull().alias("no_source"),
         F.coalesce(length, F.lit(0)).cast("long").alias("n"), cluster.alias("cluster"),
     ).checkpoint()
-    groups = max(1, -(-sized.count() // GROUP_PIECES))
+    total = sized.agg(F.sum(F.greatest(F.lit(1), F.ceil(F.col("n") / capacity)))).first()[0] or 0
+    groups = max(1, -(-total // GROUP_PIECES))
     whole = F.expr(f"int((n - 1) div {capacity})")
     pieces = sized.withColumn("piece", F.explode(F.when(F.col("n") > 0, F.sequence(F.lit(0), whole)).otherwise(F.array(F.lit(0)))))
     pieces = pieces.select(

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 #: Host and path prefix, with the verdict for urls that fit.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-DAMPING, STEPS = 0.85, 10
+DAMPING = 0.85
+#: Scores are compared after so many steps, and are final when none has changed by more than this share.
+STEPS, LAST_CHANGE = 8, 0.005
 
 
 def url_host(url: Column) -> Column:
@@ -54,9 +56,10 @@ def host_links(pages: DataFrame) -> DataFrame:
     return edges.join(totals, "source").select("source", "target", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, last_change: float = LAST_CHANGE) -> DataFrame:
     """Trust and distrust of each host reached, from seeds (host, trust, distrust; starting weights).
 
+    Scores flow until they settle, however far a host is from a seed.
     links is as host_links gives it. Distrust flows against the links, shared by the
     links into a host in proportion to their weight.
     """
@@ -65,13 +68,16 @@ def spread_trust(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> Data
         links.join(into, "target").select(F.col("target").alias("source"), F.col("source").alias("target"), (F.col("weight") / F.col("total")).alias("weight"), F.lit(False).alias("trusts"))
     ).checkpoint()
     start = seeds.select("host", F.explode(F.array(F.struct(F.lit(True).alias("trusts"), F.col("trust").alias("seed")), F.struct(F.lit(False).alias("trusts"), F.col("distrust").alias("seed")))).alias("s")).select("host", "s.*").where("seed > 0").checkpoint()
-    scores = start.withColumnRenamed("seed", "score")
-    for step in range(steps):
-        moved = flows.join(scores.withColumnRenamed("host", "source"), ["source", "trusts"]).select(F.col("target").alias("host"), "trusts", (F.col("weight") * F.col("score") * DAMPING).alias("score"))
-        back = start.select("host", "trusts", (F.col("seed") * (1 - DAMPING)).alias("score"))
-        scores = moved.unionByName(back).groupBy("host", "trusts").agg(F.sum("score").alias("score"))
-        if step % 5 == 4:
-            scores = scores.checkpoint()
+    scores, change = start.withColumnRenamed("seed", "score"), 1.0
+    while change > last_change:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(STEPS):
+            moved = flows.join(scores.withColumnRenamed("host", "source"), ["source", "trusts"]).select(F.col("target").alias("host"), "trusts", (F.col("weight") * F.col("score") * DAMPING).alias("score"))
+            back = start.select("host", "trusts", (F.col("seed") * (1 - DAMPING)).alias("score"))
+            scores = moved.unionByName(back).groupBy("host", "trusts").agg(F.sum("score").alias("score"))
+        scores = scores.checkpoint()
+        moved = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))) / F.col("score")
+        change = scores.join(before, ["host", "trusts"], "left").agg(F.max(moved)).first()[0] or 0.0
     return scores.groupBy("host").agg(
         F.coalesce(F.sum(F.when(F.col("trusts"), F.col("score"))), F.lit(0.0)).alias("trust"), F.coalesce(F.sum(F.when(~F.col("trusts"), F.col("score"))), F.lit(0.0)).alias("distrust")
     )

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from edgeflow.llm import jobs, language_model, subwords
+from edgeflow.llm import grouped_links, jobs, language_model, packing, subwords
 from edgeflow.llm.credential_scan import label_findings, scan_credentials
 from edgeflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from edgeflow.llm.packing import best_fit, pack_texts
@@ -20,7 +20,7 @@ from edgeflow.llm.personal_data import find_personal_data, pattern_spans, redact
 from edgeflow.llm.quality import acceptable_documents, apply_policy, quality_ledger, rule_ablation
 from edgeflow.llm.repeated_spans import without_repeated_spans
 from edgeflow.llm.subwords import decode_tokens, encode_documents, load_pieces
-from edgeflow.llm.url_trust import judge_pages
+from edgeflow.llm.url_trust import judge_pages, spread_trust
 from edgeflow.llm.vector_search import nearest_vectors
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, component string"
@@ -71,6 +71,44 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert {r.doc_id for r in kept.collect()} == set(component.values())
 
 
+def test_near_duplicates_in_groups_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(grouped_links, "BLOCK", 24)
+    draw, base = random.Random(2), prose(120, 4).split(" ")
+    texts = []
+    for k in range(160):
+        words = list(base)
+        for at in draw.sample(range(120), draw.randint(0, 5)):
+            words[at] = f"new{k}"
+        texts.append(" ".join(words))
+    sets = {k: shingles(t) for k, t in enumerate(texts, 1)}
+    component = {k: k for k in sets}
+    changed = True
+    while changed:
+        changed = False
+        for a in sets:
+            for b in sets:
+                if component[a] < component[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    component[b], changed = component[a], True
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(documents(spark, texts)).collect()} == set(component.items())
+
+
+def test_trust_settles_to_personalised_pagerank(spark):
+    """A chain of 30 hosts behind one trusted seed, and a blocked host at its end."""
+    chain = [(f"h{k}", f"h{k + 1}", 1.0) for k in range(30)]
+    links = spark.createDataFrame(chain, "source string, target string, weight double")
+    seeds = spark.createDataFrame([("h0", 1.0, 0.0), ("h30", 0.0, 1.0)], "host string, trust double, distrust double")
+    found = {r.host: (r.trust, r.distrust) for r in spread_trust(links, seeds).collect()}
+    for k in range(31):
+        assert found[f"h{k}"] == pytest.approx((0.15 * 0.85**k, 0.15 * 0.85 ** (30 - k)), rel=0.01)
+
+
+def test_long_documents_fill_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    docs = documents(spark, ["word " * 1_000 for _ in range(30)])
+    placed = pack_texts(docs, capacity=64).collect()
+    assert sum(r.n_words for r in placed) == 30_000 and len({r.bin_id >> 32 for r in placed}) > 2
+
+
 def test_pipeline_drops_copies_that_share_four_fifths(spark):
     words = [f"word{k}" for k in range(300)]
     copy = ["changed" if k % 50 == 25 else word for k, word in enumerate(words)]
