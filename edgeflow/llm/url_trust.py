@@ -17,6 +17,8 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 DAMPING = 0.85
 #: Scores are compared after so many steps, and are final when none has changed by more than this share.
 STEPS, LAST_CHANGE = 8, 0.005
+#: With at most this many links, scores are broadcast to the links; beyond it, both are shuffled by host.
+MOST_BROADCAST = 1_000_000
 
 
 def url_host(url: Column) -> Column:
@@ -68,11 +70,14 @@ def spread_trust(links: DataFrame, seeds: DataFrame, last_change: float = LAST_C
         links.join(into, "target").select(F.col("target").alias("source"), F.col("source").alias("target"), (F.col("weight") / F.col("total")).alias("weight"), F.lit(False).alias("trusts"))
     ).checkpoint()
     start = seeds.select("host", F.explode(F.array(F.struct(F.lit(True).alias("trusts"), F.col("trust").alias("seed")), F.struct(F.lit(False).alias("trusts"), F.col("distrust").alias("seed")))).alias("s")).select("host", "s.*").where("seed > 0").checkpoint()
+    # A score belongs to a seed or to the end of a link, so their number bounds the scores.
+    few = flows.count() + start.count() <= MOST_BROADCAST
     scores, change = start.withColumnRenamed("seed", "score"), 1.0
     while change > last_change:
         before = scores.withColumnRenamed("score", "before")
         for _ in range(STEPS):
-            moved = flows.join(scores.withColumnRenamed("host", "source"), ["source", "trusts"]).select(F.col("target").alias("host"), "trusts", (F.col("weight") * F.col("score") * DAMPING).alias("score"))
+            sent = scores.withColumnRenamed("host", "source")
+            moved = flows.join(F.broadcast(sent) if few else sent, ["source", "trusts"]).select(F.col("target").alias("host"), "trusts", (F.col("weight") * F.col("score") * DAMPING).alias("score"))
             back = start.select("host", "trusts", (F.col("seed") * (1 - DAMPING)).alias("score"))
             scores = moved.unionByName(back).groupBy("host", "trusts").agg(F.sum("score").alias("score"))
         scores = scores.checkpoint()
