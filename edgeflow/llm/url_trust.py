@@ -72,6 +72,10 @@ def spread_trust(links: DataFrame, seeds: DataFrame, last_change: float = LAST_C
     start = seeds.select("host", F.explode(F.array(F.struct(F.lit(True).alias("trusts"), F.col("trust").alias("seed")), F.struct(F.lit(False).alias("trusts"), F.col("distrust").alias("seed")))).alias("s")).select("host", "s.*").where("seed > 0").checkpoint()
     # A score belongs to a seed or to the end of a link, so their number bounds the scores.
     few = flows.count() + start.count() <= MOST_BROADCAST
+    if few:
+        # Each step shuffles once, and few links need few files for it.
+        tasks = flows.sparkSession.sparkContext.defaultParallelism
+        flows, start = flows.coalesce(tasks), start.coalesce(tasks)
     scores, change = start.withColumnRenamed("seed", "score"), 1.0
     while change > last_change:
         before = scores.withColumnRenamed("score", "before")
