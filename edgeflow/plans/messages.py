@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeflow.operators import deltas as D
+from edgeflow.operators import health as H
 from edgeflow.operators import messages as M
 from edgeflow.plans.common import history, messages
 from edgeflow.session import new_work_dir
@@ -30,7 +31,7 @@ def _field_sql(name: str) -> str:
 
 
 _PARSED_SQL = f"""
-    SELECT partition_id, msg_offset, broker_ts,
+    SELECT topic, partition_id, msg_offset, broker_ts,
            CAST(epoch_us(broker_ts) // 10000000 AS BIGINT) AS batch_id,
            {_field_sql('user_id_1')} AS user_id_1, {_field_sql('user_id_2')} AS user_id_2,
            {_field_sql('timestamp')} AS timestamp
@@ -62,6 +63,18 @@ SELECT batch_id, CAST(count(*) AS BIGINT) AS received_records,
                            THEN (user_id_1, user_id_2) END) AS BIGINT) AS connections_processed
 FROM ({_PARSED_SQL}) GROUP BY batch_id
 """
+INGEST_HEALTH_SQL = f"""
+WITH m AS (SELECT *, CAST(floor(epoch_us(broker_ts) / 3600000000) AS BIGINT) AS arrival_hour,
+                  lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) AS previous,
+                  CAST(epoch_us(broker_ts) // 1000 AS HUGEINT) - timestamp AS lag_ms
+           FROM ({_PARSED_SQL})),
+r AS (SELECT *, cume_dist() OVER (PARTITION BY topic, partition_id, arrival_hour, lag_ms IS NULL ORDER BY lag_ms) AS share FROM m)
+SELECT topic, partition_id, arrival_hour, count(*) AS messages,
+       CAST(count(*) FILTER (user_id_1 IS NULL OR user_id_2 IS NULL) AS BIGINT) AS rejected,
+       CAST(coalesce(sum(greatest(msg_offset - previous - 1, 0)), 0) AS BIGINT) AS missing_offsets,
+       CAST(min(lag_ms) FILTER (share >= 0.5) AS DOUBLE) AS median_lag_ms, CAST(min(lag_ms) FILTER (share >= 0.99) AS DOUBLE) AS p99_lag_ms
+FROM r GROUP BY ALL
+"""
 PUBLISH_HISTORY_EDGES_SQL = """
 SELECT '{"user_id_1":' || user_id_1 || ',"user_id_2":' || user_id_2 || ',"timestamp":'
        || (epoch_us(imported_at) // 1000) || '}' AS value
@@ -133,6 +146,11 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.batch_summary(messages(spark, data_dir))
 
 
+def ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the topic fares each hour: volume, rejects, lost offsets and lag."""
+    return H.ingest_health(messages(spark, data_dir))
+
+
 def publish_history_edges(
     spark: SparkSession, data_dir: str, format: str = "text", target: str | None = None, **options: str
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeflow.operators import network as N
 from edgeflow.operators import recommend as R
+from edgeflow.operators.communities import find_communities
 from edgeflow.plans.common import connection_log
 from edgeflow.session import checkpoint_root
 
@@ -42,6 +43,14 @@ def core_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.core_groups(connection_log(spark, data_dir))
 
 
+def communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of users who are mostly active with each other; logs how good the division is."""
+    checkpoint_root(spark)
+    found, quality = find_communities(connection_log(spark, data_dir))
+    log.info("communities reach a quality of %s", quality)
+    return found
+
+
 def recommend_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users that each user is most likely to connect to next.
 

@@ -16,7 +16,7 @@ TABLES = ["edge_messages", "connection_log", "history_edges", "user_profiles", "
 JOBS = [
     (messages, "parse_edges"), (messages, "edge_endpoints"), (messages, "edge_endpoints_zero_ids"),
     (messages, "encode_edges"), (messages, "connection_deltas"), (messages, "batch_summary"),
-    (messages, "publish_history_edges"),
+    (messages, "publish_history_edges"), (messages, "ingest_health"),
     (lookup, "incident_edges"), (lookup, "other_endpoint"), (lookup, "get_connections"),
     (lookup, "connections_for_all"), (lookup, "order_connections"), (lookup, "paginate_connections"),
     (lookup, "total_connections"), (lookup, "size_gate"), (lookup, "connections_document"),
