@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from edgeflow.llm.grouped_links import stored
 from edgeflow.llm.words import Words, mix, slices, split_words
 
 MIN_WORDS, MIN_SENTENCES = 20, 2
+#: A run with more than 1 / COMMON of all repeated places is spread over SPREAD tasks. So fewer than COMMON runs are.
+COMMON, SPREAD = 10_000, 64
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -92,8 +95,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Later places of repeated runs: doc_id and spans, an array of word ranges (start, stop)."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
     runs = texts.mapInArrow(hash_runs, "run long, check int, doc_id long, start int, stop int")
-    first = runs.groupBy("run", "check").agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start")).alias("first")).where("places > 1")
-    later = runs.join(first.drop("places"), ["run", "check"]).where(F.struct("doc_id", "start") != F.col("first"))
+    counted = runs.groupBy("run", "check").agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start")).alias("first")).where("places > 1")
+    first = stored(counted)
+    total = first.agg(F.coalesce(F.sum("places"), F.lit(0))).first()[0]
+    common = F.col("places") * COMMON > total
+    known = F.broadcast(first.where(common).select("run", "check", F.lit(True).alias("common")))
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(SPREAD))).otherwise(0)
+    places = runs.join(known, ["run", "check"], "left").withColumn("part", part)
+    parts = F.when(common, F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))
+    later = places.join(first.select("run", "check", "first", F.explode(parts).alias("part")), ["run", "check", "part"]).where(F.struct("doc_id", "start") != F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 

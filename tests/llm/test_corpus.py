@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from edgeflow.llm import grouped_links, jobs, language_model, packing, subwords
+from edgeflow.llm import grouped_links, jobs, language_model, packing, repeated_spans, subwords
 from edgeflow.llm.credential_scan import label_findings, scan_credentials
 from edgeflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from edgeflow.llm.packing import best_fit, pack_texts
@@ -145,6 +145,44 @@ def test_repeated_passages_stay_only_in_their_first_place(spark):
     assert rows[3:] == ["Opening words number 1 of this text. Closing words 7 follow now.", "Opening words number 2 of this text. Closing words 14 follow now.", "Short. Line."]
 
 
+def sentences(text):
+    """The sentences of a text as lists of lower-case words."""
+    found, end = [], 0
+    for word in re.finditer(r"[^\x20\x09-\x0D]+", text or ""):
+        if not found or found[-1][-1][-1] in ".!?" or "\n" in text[end : word.start()]:
+            found.append([])
+        found[-1].append(word[0].lower())
+        end = word.end()
+    return found
+
+
+def shortest_runs(own):
+    """First and last sentence of the shortest long-enough run from each sentence on, and up to each sentence."""
+    long_enough = [(a, b) for a in range(len(own)) for b in range(a + 1, len(own)) if sum(map(len, own[a : b + 1])) >= 20]
+    ahead = {min((r for r in long_enough if r[0] == a), default=None) for a in range(len(own))}
+    back = {max((r for r in long_enough if r[1] == b), default=None) for b in range(len(own))}
+    return (ahead | back) - {None}
+
+
+@pytest.mark.parametrize("common", [10_000, 1])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_spans, "COMMON", common)
+    shared, often = prose(90, 71), "A notice that many pages carry. " * 9
+    made = [None, "", often, *[f"{prose(30, k)}.\n{often if k % 3 else shared}\n{prose(40, k % 7)}" for k in range(100, 130)]]
+    frame = documents(spark, made)
+    cut = [sentences(text) for text in made]
+    places = {}
+    for doc_id, own in enumerate(cut):
+        for a, b in shortest_runs(own):
+            places.setdefault(tuple(map(tuple, own[a : b + 1])), []).append((doc_id, a, b))
+    gone = {(doc_id, k) for found in places.values() for doc_id, a, b in sorted(found)[1:] for k in range(a, b + 1)}
+    expected = [[w for k, words in enumerate(own) if (doc_id, k) not in gone for w in words] for doc_id, own in enumerate(cut)]
+    found = without_repeated_spans(frame.unionByName(frame.where("doc_id = 5"))).orderBy("doc_id").collect()
+    assert found[4] == found[5]
+    assert [(r.text or "").lower().split() for r in [*found[:5], *found[6:]]] == expected
+    assert len(gone) > 100
+
+
 def test_personal_data_patterns_and_redaction(spark, texts):
     text = "a@b.example x.y@z.c.d 1.2.3.4.5.6.7.300 card 4111 1111 1111 1111 and +1 (555) 123-4567."
     kinds = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", 2), (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", 1)]
