@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgeflow.operators.messages import edge_endpoints, parse_edges
+from edgeflow.session import state_on_disk
 
 
 def pair_counts(messages: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def run_totals_stream(messages: DataFrame, output: str, checkpoint: str, trigger
 
     writer = pair_counts(messages).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    with state_on_disk(messages.sparkSession):
+        return writer.start()
 
 
 def current_totals(spark: SparkSession, output: str) -> DataFrame:

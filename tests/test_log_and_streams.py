@@ -177,6 +177,14 @@ def test_repair_rewrites_only_replayed_batches(spark, tmp_path):
     assert repair_log(spark, name) == 0
 
 
+def test_small_files_share_a_micro_batch(spark, topic, tmp_path):
+    for size, batches in ((1 << 30, 1), (1, len(FILES))):
+        out = tmp_path / f"totals-{size}"
+        TT.run_totals_stream(read_edge_stream(spark, "parquet", topic, max_bytes=size), str(out), str(tmp_path / f"ck-{size}")).awaitTermination()
+        assert len(list(out.glob("epoch=*"))) == batches
+        assert rows(TT.current_totals(spark, str(out))) == [(1, 1, 1), (1, 2, 4), (1, 3, 2), (4, 5, 1)]
+
+
 def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
     data = [(u, v, 1, "s", b) for b in range(3) for u in range(20) for v in range(5)] + [(1, 2, 1, "s", 0)]
     name = _log_table(spark, tmp_path, data, files=4)
