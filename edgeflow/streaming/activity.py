@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edgeflow.operators.messages import event_hour, parse_edges
 from edgeflow.operators.trends import tidy_language
+from edgeflow.session import state_on_disk
 
 EVENT = ["user_id_1", "user_id_2", "timestamp"]
 HOUR = ["event_hour", "streamer_id", "viewer_id"]
@@ -36,7 +37,8 @@ def _add_up(events: DataFrame, keys: list[str], output: str, checkpoint: str, tr
 
     writer = events.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    with state_on_disk(events.sparkSession):
+        return writer.start()
 
 
 def run_activity_stream(messages: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:

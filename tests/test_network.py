@@ -65,6 +65,8 @@ def test_activity_counts_retries_once_across_restarts(spark, tmp_path):
     # Made-up malformed messages: no timestamp, a quoted one, and no JSON.
     deliver((1, 2, hour), (1, 2, 2 * hour - 1), (4, 2, 0), '{"user_id_1":1,"user_id_2":2}', '{"user_id_1":1,"user_id_2":2,"timestamp":"5"}', "{")
     assert rows(hourly_activity(spark, output), "event_hour", "streamer_id", "events", "viewers") == [(-1, 5, 1, 1), (0, 2, 1, 1), (1, 2, 4, 2)]
+    # The events seen so far are kept on disk and not in the memory of the executors.
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
 
 
 def test_cores_match_repeated_peeling(spark, data_root):
