@@ -112,6 +112,16 @@ def test_sessions_close_and_survive_a_second_attempt(spark, tmp_path):
     assert spark.read.parquet(f"{keeper.root}/open/epoch=3").where("partition_id is null").count() == 2
 
 
+def test_open_events_are_not_written_again_while_no_session_can_close(spark, tmp_path):
+    """Made-up events; the second of two topic partitions is still silent."""
+    keeper = SessionKeeper(str(tmp_path / "sessions"), 2)
+    for epoch in range(3):
+        value = bytearray(f'{{"user_id_1":1,"user_id_2":7,"timestamp":{epoch * 1000}}}'.encode())
+        keeper(spark.createDataFrame([("user-edges", 0, epoch, dt.datetime.fromtimestamp(epoch, dt.UTC), None, value)], MESSAGE), epoch)
+    assert spark.read.parquet(f"{keeper.root}/open/epoch=2").where("user_id is not null").count() == 1
+    assert [(r.events, r.streamers) for r in viewing_sessions(spark, keeper.root).collect()] == [(3, 1)]
+
+
 def test_sessions_are_the_same_over_several_micro_batches(spark, data_root, topic):
     folder = f"{data_root}/sf0.001"
     assert rows(stream_viewing_sessions(spark, folder, topic)) == rows(stream_viewing_sessions(spark, folder))
