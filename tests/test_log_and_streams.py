@@ -185,6 +185,13 @@ def test_small_files_share_a_micro_batch(spark, topic, tmp_path):
         assert rows(TT.current_totals(spark, str(out))) == [(1, 1, 1), (1, 2, 4), (1, 3, 2), (4, 5, 1)]
 
 
+def test_compaction_writes_many_small_batches_with_several_tasks(spark, tmp_path):
+    name = _log_table(spark, tmp_path, [(u, 1, 1, "s", b) for b in range(12) for u in range(8)], files=2)
+    assert compact_log(spark, name) == 12
+    files = [r[0] for r in read_connections(spark, name).select(F.input_file_name()).distinct().collect()]
+    assert len(files) == 12 and len({f.split("/part-")[1][:5] for f in files}) > 1
+
+
 def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
     data = [(u, v, 1, "s", b) for b in range(3) for u in range(20) for v in range(5)] + [(1, 2, 1, "s", 0)]
     name = _log_table(spark, tmp_path, data, files=4)
