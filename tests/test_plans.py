@@ -142,3 +142,14 @@ def test_ranking_branches_share_one_slicing(spark, data_root):
     ranked.collect()
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan and "rangepartitioning" in plan
+
+
+def test_small_topic_files_share_a_step_of_the_activity_levels(spark, data_root, tmp_path, monkeypatch):
+    small = f"{data_root}/sf0.001"
+    expected = {tuple(r) for r in streams.stream_activity_levels(spark, small).collect()}
+    for table, files in (("edge_messages", 3), ("user_profiles", 1)):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(files).write.parquet(str(tmp_path / f"{table}.parquet"))
+    monkeypatch.setattr(streams, "new_work_dir", lambda spark, name: str(tmp_path / name))
+    found = {tuple(r) for r in streams.stream_activity_levels(spark, str(tmp_path)).collect()}
+    assert found == expected
+    assert len(list((tmp_path / "levels" / "levels").glob("epoch=*"))) == 1
