@@ -6,7 +6,9 @@ the number of users, not with the pairs of users around a hub.
 
 A user's neighbours are kept in slots of about SLOT neighbours, and a walk picks a slot
 before it picks a neighbour. A hub's walks and neighbours are thereby spread over many tasks.
-Random numbers are hashes of user, walk and step, so a task that runs again takes the same way.
+Walks of one user that came the same way are one row with their number. From there they go to each
+neighbour in proportion to its weight, and chance decides only how the number is rounded.
+Random numbers are hashes of user, way and step, so a task that runs again takes the same way.
 """
 
 from __future__ import annotations
@@ -44,31 +46,57 @@ def _known_sizes(sizes: DataFrame) -> DataFrame:
     return F.broadcast(sizes) if sizes.count() <= MOST_BROADCAST else sizes
 
 
+def _in_slots(links: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each neighbour's share of its slot, as a stretch from 0 to 1: ``at, slot, next, onward, low, high``.
+
+    ``sizes`` has the number of slots of users with more than one; ``onward`` is that of the neighbour.
+    """
+    sized = links.join(sizes, "user_id", "left").join(sizes.select(F.col("user_id").alias("other"), F.col("slots").alias("onward")), "other", "left")
+    placed = sized.select(
+        F.col("user_id").alias("at"), F.pmod(F.xxhash64("other"), F.coalesce("slots", F.lit(1))).cast("int").alias("slot"),
+        # Strengths differ by orders of magnitude, so walks follow their logarithm.
+        F.col("other").alias("next"), F.coalesce("onward", F.lit(1)).alias("onward"), F.log1p(F.greatest("strength", F.lit(1.0))).alias("weight"),
+    )
+    slot, start = Window.partitionBy("at", "slot").orderBy("next"), Window.unboundedPreceding
+    before, upto, total = (F.sum("weight").over(slot.rowsBetween(start, end)) for end in (-1, 0, Window.unboundedFollowing))
+    return placed.select("at", "slot", "next", "onward", (F.coalesce(before, F.lit(0.0)) / total).alias("low"), (upto / total).alias("high"))
+
+
+def _walks_within(low: Column, high: Column, chance: Column) -> Column:
+    """How many of evenly spread ``walks`` fall between two shares; over adjoining stretches from 0 to 1 they add up to all."""
+    return (F.ceil(F.col("walks") * high - chance) - F.ceil(F.col("walks") * low - chance)).cast("int")
+
+
+def _step(walks: DataFrame, held: DataFrame, step: int) -> DataFrame:
+    """Move walks (``user_id, before, at, slots, walks``) on to neighbours of where they are."""
+    way = ["user_id", "before", "at"]
+    chance, slots = _random(*way, F.lit(2 * step)), F.col("slots")
+    spread = walks.withColumn("part", F.explode(F.sequence(F.lit(0), F.least("walks", "slots") - 1)))
+    few = slots <= F.col("walks")
+    spread = spread.select(
+        *way, F.when(few, F.col("part")).otherwise(F.floor((F.col("part") + chance) * slots / F.col("walks"))).cast("int").alias("slot"),
+        F.when(few, _walks_within(F.col("part") / slots, (F.col("part") + 1) / slots, chance)).otherwise(1).alias("walks"),
+    )
+    gone = _walks_within(F.col("low"), F.col("high"), _random(*way, "slot", F.lit(2 * step + 1)))
+    moved = spread.join(held, ["at", "slot"]).select("user_id", F.col("at").alias("before"), F.col("next").alias("at"), F.col("onward").alias("slots"), gone.alias("walks"))
+    return moved.where("walks > 0")
+
+
 def _visits(links: DataFrame, degrees: DataFrame) -> DataFrame:
     """Users that each user's walks come by after the first step: ``user_id, other, visits``."""
     sizes = _known_sizes(degrees.where(F.col("degree") > SLOT).select("user_id", F.ceil(F.col("degree") / SLOT).cast("int").alias("slots")))
-    sized = links.join(sizes, "user_id", "left").join(sizes.select(F.col("user_id").alias("other"), F.col("slots").alias("onward")), "other", "left")
-    slots, onward = F.coalesce("slots", F.lit(1)), F.coalesce("onward", F.lit(1))
-    # Strengths differ by orders of magnitude, so walks follow their logarithm.
-    neighbour = F.struct("other", onward.alias("slots"), F.log1p("strength").alias("weight"))
-    held = sized.groupBy(F.col("user_id").alias("at"), F.pmod(F.xxhash64("other"), slots).cast("int").alias("slot")).agg(F.array_sort(F.collect_list(neighbour)).alias("near"))
-    bounds = F.reduce("near", F.array(F.lit(0.0)), lambda total, x: F.concat(total, F.array(F.element_at(total, -1) + x["weight"])))
-    held = held.select("at", "slot", "near", bounds.alias("bounds")).checkpoint()
-
-    walks = degrees.join(sizes, "user_id", "left").select("user_id", F.col("user_id").alias("at"), slots.alias("slots"), F.explode(F.sequence(F.lit(1), F.lit(WALKS))).alias("walk"))
+    held = _in_slots(links, sizes).checkpoint()
+    me = F.col("user_id")
+    walks = degrees.join(sizes, "user_id", "left").select("user_id", me.alias("before"), me.alias("at"), F.coalesce("slots", F.lit(1)).alias("slots"), F.lit(WALKS).alias("walks"))
     seen = []
     for step in range(1, STEPS + 1):
-        slot = F.floor(_random("user_id", "walk", F.lit(2 * step)) * F.col("slots")).cast("int")
-        place = _random("user_id", "walk", F.lit(2 * step + 1)) * F.element_at("bounds", -1)
-        chosen = walks.withColumn("slot", slot).drop("slots").join(held, ["at", "slot"]).withColumn("place", place)
-        passed = F.size(F.filter("bounds", lambda bound: bound <= F.col("place")))
-        walks = chosen.select("user_id", "walk", F.element_at("near", F.least(passed, F.size("near"))).alias("next")).select("user_id", "walk", F.col("next.other").alias("at"), "next.slots")
+        walks = _step(walks, held, step)
         if step > 1:
-            seen.append(walks.select("user_id", F.col("at").alias("other")))
+            seen.append(walks.select("user_id", F.col("at").alias("other"), "walks").where("user_id != other"))
     visited = seen[0]
     for more in seen[1:]:
         visited = visited.unionByName(more)
-    return visited.groupBy("user_id", "other").agg(F.count("*").alias("visits"))
+    return visited.groupBy("user_id", "other").agg(F.sum("walks").alias("visits"))
 
 
 def _best(scored: DataFrame) -> DataFrame:
@@ -105,7 +133,7 @@ def recommend_connections(log: DataFrame) -> DataFrame:
     checkpoint_root(log.sparkSession)
     links = links_of(log).checkpoint()
     degrees = links.groupBy("user_id").agg(F.count("*").alias("degree")).checkpoint()
-    new = _visits(links, degrees).where("user_id != other").join(links, ["user_id", "other"], "left_anti")
+    new = _visits(links, degrees).join(links, ["user_id", "other"], "left_anti")
     listed = _best(new.select("user_id", "other", (F.col("visits") / (STEPS * WALKS)).alias("score"))).drop("position").checkpoint()
     everyone = log.select(F.explode(F.array("source_user", "friend")).alias("user_id")).distinct()
     answer = _best(listed.unionByName(_popular(links, degrees, everyone, listed)))

@@ -6,7 +6,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from edgeflow.operators.reach import hourly_viewers, viewers_between
-from edgeflow.operators.recommend import recommend_connections, recovered_share
+from edgeflow.operators.recommend import SLOT, WALKS, _in_slots, _step, recommend_connections, recovered_share
 from edgeflow.plans.trends import EXACT_AUDIENCE_REACH_SQL, audience_reach
 from edgeflow.schemas import LOG_DDL
 
@@ -40,6 +40,18 @@ def test_lists_are_whole_on_small_and_uneven_networks(spark):
     assert recommend_connections(log.limit(0)).collect() == []
 
 
+def test_walks_that_came_the_same_way_share_a_row(spark):
+    """User 1 has three neighbours; the hub 9 has enough for two slots. No walk gets lost or doubled."""
+    near = [(1, k, 5.0) for k in (2, 3, 9)] + [(9, k, 1.0) for k in range(100, 100 + 2 * SLOT)]
+    held = _in_slots(spark.createDataFrame(near, "user_id long, other long, strength double"), spark.createDataFrame([(9, 2)], "user_id long, slots int"))
+    start = spark.createDataFrame([(1, 1, 1, 1, WALKS), (9, 9, 9, 2, WALKS)], "user_id long, before long, at long, slots int, walks int")
+    moved = _step(start, held, 1).collect()
+    assert {r.at: r.walks for r in moved if r.user_id == 1} == dict.fromkeys((2, 3, 9), WALKS // 3)
+    assert [r.slots for r in moved if r.at == 9] == [2]
+    assert sum(r.walks for r in moved if r.user_id == 9) == WALKS
+    assert len({(r.user_id, r.at) for r in moved}) == len(moved)
+
+
 def test_recommendations_beat_random_lists(spark, data_root):
     log = spark.read.parquet(f"{data_root}/sf0.01/connection_log.parquet")
     report = recovered_share(log).first()
