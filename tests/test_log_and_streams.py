@@ -13,6 +13,7 @@ from conftest import SMALL_LOG, rows
 from edgeflow.operators.deltas import message_deltas
 from edgeflow.operators.log import log_partition_stats
 from edgeflow.schemas import LOG_COLUMNS, LOG_DDL, MESSAGE
+from edgeflow.session import state_on_disk
 from edgeflow.sinks.log_table import compact_log, create_log_table, merge_history_into_log, repair_log, write_log_batches
 from edgeflow.sources.stream import read_edge_stream
 from edgeflow.sources.tables import read_connections
@@ -290,3 +291,11 @@ def test_reading_the_log_spreads_one_stream_over_all_tasks(spark, topic, tmp_pat
         assert "hashpartitioning(stream_id" in plan and "source_user" in plan
         assert not [line for line in plan.splitlines() if "hashpartitioning(stream_id" in line and "source_user" not in line]
         assert _stream_answer(spark, store) == _batch_answer(spark, topic)
+
+
+def test_state_on_disk_does_not_look_up_keys_to_count_them(spark):
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = spark.conf.get(setting, None)
+    with state_on_disk(spark):
+        assert spark.conf.get(setting) == "false"
+    assert spark.conf.get(setting, None) == before
