@@ -11,6 +11,8 @@ DAMPING = 0.85
 #: Largest relative change of any score in the last step. An error can outlast a step by
 #: about log(users) / (1 - DAMPING) steps, so this keeps every score within 0.1 % of its limit.
 LAST_CHANGE = 5e-6
+#: Users that a step of core_groups looks up are sent to every task up to this many, and joined by a shuffle beyond it.
+MOST_BROADCAST = 1_000_000
 
 
 def circle_cohesion(log: DataFrame) -> DataFrame:
@@ -66,11 +68,24 @@ def user_influence(log: DataFrame) -> DataFrame:
     return scores.select("user_id", "score")
 
 
+def _lookup(users: DataFrame) -> DataFrame | None:
+    """Mark a table of users for broadcast if it is small, so that links stay where they are; None if it is empty."""
+    count = users.count()
+    return None if not count else F.broadcast(users) if count <= MOST_BROADCAST else users
+
+
+def _passed_by(links: DataFrame, dropped: DataFrame, cores: DataFrame) -> DataFrame:
+    """Users with a neighbour (``other``) who stood at their core or above before, and stands below it now."""
+    passed = links.join(dropped, "other").select("user_id", "now", "before").distinct()
+    return passed.join(cores.select("user_id", "core"), "user_id").where("now < core AND core <= before").select("user_id").distinct()
+
+
 def core_groups(log: DataFrame) -> DataFrame:
     """How deep each user sits in the network: the largest k for which they belong to a group who all have k neighbours in it.
 
     Everybody starts at their number of neighbours and drops to the largest k for which k neighbours
-    still stand at k or more, until nobody drops. A hub's neighbours are first counted by level, so
+    still stand at k or more, until nobody drops. After the first step, only users with a neighbour who has
+    just dropped below them are looked at. A hub's neighbours are first counted by level, so
     no task holds them one by one. Users whom only self-loops name have core 0.
     """
     a, b = F.col("source_user"), F.col("friend")
@@ -78,13 +93,18 @@ def core_groups(log: DataFrame) -> DataFrame:
     ends = F.array(F.struct(F.col("a").alias("user_id"), F.col("b").alias("other")), F.struct(F.col("b").alias("user_id"), F.col("a").alias("other")))
     links = pairs.select(F.inline(ends)).checkpoint()
     cores = links.groupBy("user_id").agg(F.count("*").alias("core")).checkpoint()
-    dropped = 1
-    while dropped:
-        levels = links.join(cores.select(F.col("user_id").alias("other"), F.col("core").alias("level")), "other").groupBy("user_id", "level").count()
+    near = links
+    while True:
+        levels = near.join(cores.select(F.col("user_id").alias("other"), F.col("core").alias("level")), "other").groupBy("user_id", "level").count()
         above = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("level")))
         reached = levels.select("user_id", F.least("level", above).alias("reached")).groupBy("user_id").agg(F.max("reached").alias("reached"))
-        cores = cores.join(reached, "user_id").select("user_id", F.least("core", "reached").alias("core"), (F.col("reached") < F.col("core")).alias("drops")).checkpoint()
-        dropped = cores.where("drops").count()
-        cores = cores.drop("drops")
+        cores = cores.join(reached, "user_id", "left").select("user_id", F.least("core", "reached").alias("core"), F.col("core").alias("before")).checkpoint()
+        dropped = _lookup(cores.where("core < before").select(F.col("user_id").alias("other"), F.col("core").alias("now"), "before"))
+        if dropped is None:
+            break
+        unsettled = _lookup(_passed_by(links, dropped, cores).checkpoint())
+        if unsettled is None:
+            break
+        near = links.join(unsettled, "user_id", "left_semi")
     everyone = log.select(F.explode(F.array(a, b)).alias("user_id")).distinct()
     return everyone.join(cores, "user_id", "left").select("user_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from conftest import rows
-from edgeflow.operators.network import circle_cohesion, core_groups, user_influence
+from edgeflow.operators.network import _passed_by, circle_cohesion, core_groups, user_influence
 from edgeflow.schemas import LOG_DDL, MESSAGE
 from edgeflow.streaming.activity import hourly_activity, run_activity_stream
 
@@ -85,3 +85,11 @@ def test_cores_match_repeated_peeling(spark, data_root):
             left = {user: near[user] for user in left if user not in weak}
             k += not weak
         assert {r.user_id: r.core for r in core_groups(log).collect()} == core
+
+
+def test_only_users_whom_a_neighbour_dropped_below_are_looked_at_again(spark):
+    """User 9 drops from 6 to 3: only those who stand at 4, 5 or 6 lose a neighbour."""
+    links = spark.createDataFrame([(k, 9) for k in range(1, 9)] + [(5, 8)], "user_id long, other long")
+    cores = spark.createDataFrame([(k, k) for k in range(1, 9)], "user_id long, core long")
+    dropped = spark.createDataFrame([(9, 3, 6)], "other long, now long, before long")
+    assert rows(_passed_by(links, dropped, cores)) == [(4,), (5,), (6,)]
