@@ -306,6 +306,24 @@ def test_model_probabilities_sum_to_one():
     assert np.allclose((10.0**table).sum(axis=1), 1, atol=1e-4)
 
 
+def test_context_decides_between_words_that_share_a_class(spark):
+    draw, common = random.Random(3), [f"{a}{b}" for a in "abcdefghijk" for b in "lmnopqrstu"]
+    held = [k for k in range(1, 1_000) if not zlib.crc32(str(k).encode()) % 10][:2]
+    pairs = [("left", "zza"), ("right", "zzb")]
+    texts = {k: " ".join([*draw.sample(common, 110), *(f"{a} {b}{draw.randrange(20)}" for a, b in pairs * 3)]) for k in range(1, 400)}
+    texts |= {held[0]: " ".join(f"left zza{k} right zzb{k}" for k in range(20)), held[1]: " ".join(f"left zzb{k} right zza{k}" for k in range(20))}
+    scores = {r.doc_id: r.score for r in language_model.score_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert scores[held[0]] > scores[held[1]] + 1
+
+
+def test_word_shares_sum_to_one_in_every_context():
+    draw = np.random.default_rng(1)
+    two, one, vectors = (draw.normal(0, 0.3, (n, w)) for n, w in ((129, 24), (129, 24), (50, 25)))
+    shares = draw.dirichlet(np.ones(51))[:50]
+    raised = shares * np.exp((two[3] + one[7]) @ vectors[:, :24].T + vectors[:, 24])
+    assert language_model.class_sums(shares, vectors, two, one)[3 * 129 + 7] == pytest.approx(raised.sum() + 1 - shares.sum())
+
+
 def test_url_rules_and_trust(spark):
     urls = [None, "no scheme", "http://Sub.Example.NET/en/a?x", "http://a.net/x", "http://a.net", "https://x.example.com/de/1", "http://y.org/fr/", "http://friend.org/", "http://bad.org/?q"]
     html = [None, "", "", "", "", "", '<a href="http://friend.org/">', "", '<a href="http://x.example.com/de/1">']
