@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeflow.operators.log import distinct_rows
+from edgeflow.session import shuffle_partitions
 
 DAMPING = 0.85
 #: Largest relative change of any score in the last step. An error can outlast a step by
@@ -47,11 +48,13 @@ def user_influence(log: DataFrame) -> DataFrame:
 
     A weighted PageRank over summed strengths. Users who send nothing spread their score
     evenly over all. Each step is checkpointed, and only two sums per step reach the driver.
+    Links are dealt by sender once and stay where they are, so a step moves only scores.
     """
     rows = distinct_rows(log)
     weights = rows.where("source_user != friend").groupBy("source_user", "friend").agg(F.sum("connection_strength").alias("weight")).checkpoint()
     sent = weights.groupBy("source_user").agg(F.sum("weight").alias("total")).where("total > 0")
-    links = weights.join(sent, "source_user").select("source_user", F.col("friend").alias("user_id"), (F.col("weight") / F.col("total")).alias("share")).checkpoint()
+    links = weights.join(sent, "source_user").select("source_user", F.col("friend").alias("user_id"), (F.col("weight") / F.col("total")).alias("share"))
+    links = links.repartition(shuffle_partitions(log.sparkSession), "source_user").persist()
     users = rows.select(F.explode(F.array("source_user", "friend")).alias("user_id")).distinct()
     users = users.join(sent.select(F.col("source_user").alias("user_id"), F.lit(True).alias("sends")), "user_id", "left").checkpoint()
     count, senders = users.agg(F.count("*"), F.count("sends")).first()
@@ -65,6 +68,7 @@ def user_influence(log: DataFrame) -> DataFrame:
         summed = kept.unionByName(received).groupBy("user_id").agg(F.max("sends").alias("sends"), F.max("before").alias("before"), F.sum("received").alias("received"))
         scores = summed.select("user_id", "sends", "before", (DAMPING * F.col("received") + (1 - DAMPING * active) / count).alias("score")).checkpoint()
         change, active = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")), F.coalesce(F.sum(F.when(F.col("sends"), F.col("score"))), F.lit(0.0))).first()
+    links.unpersist()
     return scores.select("user_id", "score")
 
 
