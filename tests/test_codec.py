@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from edgeflow.functions import arrival_window, decode_text, encode_edge, is_json_object, parse_edge, parse_user_param
+from edgeflow.functions.codec import _CANONICAL
 from edgeflow.operators.deltas import connection_deltas
 from edgeflow.operators.messages import classify_messages, edge_endpoints, parse_edges
 
@@ -111,6 +112,18 @@ def test_parse_undoes_encode(spark, edges):
         assert r.v == json.dumps({"user_id_1": r.a, "user_id_2": r.b, "timestamp": r.t}, separators=(",", ":"))
 
 
+def test_canonical_messages_are_read_without_the_json_reader(spark):
+    # Made-up ids. A space behind the text leaves its meaning alone, but sends it to the JSON reader.
+    long, longer = 999_999_999_999_999_999, 2**63 - 1
+    edges = [(1, 2, 3), (0, -7, 0), (long, -long, 1_711_929_602_599), (longer, 5, 1)]
+    written = spark.createDataFrame(edges, "a long, b long, t long").select("a", encode_edge("a", "b", "t").alias("v"))
+    assert {r.a: r.short for r in written.select("a", F.col("v").rlike(_CANONICAL).alias("short")).collect()} == {1: True, 0: True, long: True, longer: False}
+    odd = ["-0", "00", "01", "-", "", "+1", "1e3", "1.0", "1 ", '"1"', "9" * 18, "9" * 19, "9" * 20, "1}", "null"]
+    texts = [(('{"user_id_1":%s,"user_id_2":%s,"timestamp":%s}' % tuple(x if k == place else "4" for k in range(3))) + end,) for x in odd for place in range(3) for end in ("", "\n")]
+    both = spark.createDataFrame(texts, "v string").select("v", parse_edge("v").alias("short"), parse_edge(F.concat("v", F.lit(" "))).alias("whole"))
+    assert [r.v for r in both.collect() if r.short != r.whole] == []
+
+
 def test_arrival_window_is_floor_of_ten_seconds(spark):
     df = spark.createDataFrame(
         [("2024-04-01 00:00:09.999999",), ("2024-04-01 00:00:10",), ("1969-12-31 23:59:59",)], "s string"
